@@ -9,7 +9,7 @@ an older ``ts`` never replaces a newer row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import (
@@ -78,14 +78,32 @@ def table_to_warehouse(spark: SparkSession, tables_dir: str, load_time: object |
     return warehouse_rows(read_table(spark, tables_dir, "user_changes"), load_time)
 
 
+def user_document() -> Column:
+    """The JSON document of a user row.  Times are written as
+    ``yyyy-MM-dd HH:mm:ss.SSS`` text; NULL fields are left out."""
+    return record_to_json(*USER_ROW_COLUMNS[:6], format_millis("ts").alias("ts"), "partition_day")
+
+
 def index_documents(rows: DataFrame) -> DataFrame:
-    """Search-index documents of user rows: ``doc_id`` and the JSON ``doc``.
+    """Search-index documents of user rows: ``doc_id`` and the JSON ``doc``."""
+    return rows.select(F.col("userId").alias("doc_id"), user_document().alias("doc"))
 
-    Times are written as ``yyyy-MM-dd HH:mm:ss.SSS`` text; NULL fields are
-    left out of the document."""
-    return rows.select(
-        F.col("userId").alias("doc_id"),
-        record_to_json(*USER_ROW_COLUMNS[:6], format_millis("ts").alias("ts"), "partition_day").alias("doc"),
+
+def document_fields(docs: DataFrame) -> DataFrame:
+    """Index documents ``(doc_id, doc)`` shown as ``doc_id`` and the typed
+    fields the document holds (its own ``userId`` included)."""
+    parsed = with_parsed(docs.select("doc_id", "doc"), "doc")
+    obj = F.col("_obj")
+    return parsed.select(
+        "doc_id",
+        text_only(field(obj, "userId")).alias("userId"),
+        text_only(field(obj, "name")).alias("name"),
+        text_only(field(obj, "createTime")).alias("createTime"),
+        text_only(field(obj, "address")).alias("address"),
+        strict_int(field(obj, "age"), 32).alias("age"),
+        strict_int(field(obj, "sex"), 32).alias("sex"),
+        parse_timestamp(text_only(field(obj, "ts"))).alias("ts"),
+        text_only(field(obj, "partition_day")).alias("partition_day"),
     )
 
 
@@ -124,8 +142,7 @@ def index_to_warehouse(spark: SparkSession, tables_dir: str, load_time: object |
 
 def publish_records(changes: DataFrame) -> DataFrame:
     """One JSON message per change row: ``commit_seq, userId, value``."""
-    value = record_to_json(*USER_ROW_COLUMNS[:6], format_millis("ts").alias("ts"), "partition_day")
-    return changes.select("commit_seq", "userId", value.alias("value"))
+    return changes.select("commit_seq", "userId", user_document().alias("value"))
 
 
 def publish_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
