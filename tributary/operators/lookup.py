@@ -35,6 +35,9 @@ def dedupe_dimension(users: DataFrame) -> DataFrame:
 def enrich_latest(events: DataFrame, users: DataFrame, keys: tuple[str, ...] = ("userID",)) -> DataFrame:
     """Each known user's latest event (per ``keys``), with name and age.
 
+    The latest event has the greatest ts (NULL lowest), then the greatest
+    seq; eventType and productID settle ties between rows that share both.
+
     ``events`` are accepted, decoded events; ``users`` is a deduplicated
     dimension.  Events are reduced to one per key *before* the join, so a user
     with a large share of all events costs one row in the join, and the join
@@ -47,7 +50,7 @@ def enrich_latest(events: DataFrame, users: DataFrame, keys: tuple[str, ...] = (
             "userID", "eventTime", "eventType", "productID", "ts", "partitionDay", "seq"
         ),
         list(keys),
-        ["ts", "seq"],
+        ["ts", "seq", "eventType", "productID"],
     )
     return latest.join(users, "userID", "inner").select(
         "userID",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.functions import (
     field,
@@ -34,7 +35,14 @@ INDEX_DOC_SCHEMA = (
 )
 # Column order of the catalog copy: values are inserted by position.
 CATALOG_COPY_ORDER = ["userId", "name", "age", "address", "sex", "ts", "createTime", "partition_day"]
-CATALOG_COPY_NAMES = ["userid", "name", "age", "address", "sex", "ts", "createtime", "partition_day"]
+CATALOG_COPY_SCHEMA = (
+    "userid STRING, name STRING, age INT, address STRING, sex INT, ts TIMESTAMP_NTZ, "
+    "createtime STRING, partition_day STRING"
+)
+WAREHOUSE_SCHEMA_DDL = (
+    "userId STRING, name STRING, createTime STRING, address STRING, age INT, sex INT, "
+    "ts TIMESTAMP_NTZ, partition_day STRING, update_time TIMESTAMP_NTZ"
+)
 
 
 def current_rows(changes: DataFrame, after_commit: int | None = None) -> DataFrame:
@@ -171,3 +179,60 @@ SELECT userId AS userid, name, age, address, sex, ts, createTime AS createtime,
 FROM user_changes
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, commit_seq DESC) = 1
 """
+
+
+def catalog_copy(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    source_name: str = "user_table",
+    target_name: str = "user_table_copy",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Copy the catalog user table into another catalog table, in batch.
+
+    The keyed user table (its current rows) is published in the catalog as
+    ``source_name``; ``target_name`` is an external table whose columns follow
+    a new order, and rows are appended to it by column position.  Each run
+    appends again.
+    """
+    from tributary.session import new_work_dir
+    from tributary.sinks.catalog import insert_by_position, register_table
+
+    work = work_dir or new_work_dir(spark, "catalog_copy")
+    source = current_rows(read_table(spark, tables_dir, "user_changes")).select(*USER_ROW_COLUMNS)
+    source.write.mode("overwrite").parquet(f"{work}/source")
+    register_table(spark, source_name, f"{work}/source", source.schema)
+    target_schema = StructType.fromDDL(CATALOG_COPY_SCHEMA)
+    register_table(spark, target_name, f"{work}/target", target_schema)
+    insert_by_position(spark, source_name, target_name, CATALOG_COPY_ORDER)
+    spark.catalog.refreshTable(target_name)
+    return spark.table(target_name)
+
+
+def load_index_to_warehouse(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    load_time: object | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Read the search index as typed rows and upsert them, stamped with the
+    load time, into a warehouse table keyed by userId; returns the table."""
+    from tributary.session import new_work_dir
+    from tributary.sinks.keyed import SEQ, KeyedTable
+
+    work = work_dir or new_work_dir(spark, "index_to_warehouse")
+    warehouse = KeyedTable(spark, f"{work}/warehouse", WAREHOUSE_SCHEMA_DDL, ["userId"], ["ts"], None)
+    rows = documents_as_rows(read_table(spark, tables_dir, "index_docs"))
+    warehouse.upsert(
+        rows.select(*USER_ROW_COLUMNS, stamp(load_time).alias("update_time"), F.lit(0).cast("bigint").alias(SEQ)),
+        0,
+    )
+    return warehouse.read()
+
+USER_ROWS_CHANGED_AFTER_FIRST_COMMIT_SQL = """
+SELECT commit_seq, commit_time, userId, name, createTime, address, age, sex, ts, partition_day
+FROM user_changes WHERE commit_seq > 0
+QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, commit_seq DESC) = 1
+"""

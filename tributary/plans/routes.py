@@ -191,3 +191,12 @@ SELECT id, targetTable, targetField, problem FROM (
     ('JSONOBJECT', 'JSONARRAY', 'STRING', 'LONG', 'INTEGER', 'DOUBLE', 'DATE', 'BOOLEAN', 'FLOAT', 'NUMBER')
 )
 """
+
+RULES_PER_TARGET_TABLE_SQL = """
+SELECT targetTable,
+       list(struct_pack(id := id, targetField := targetField, targetType := targetType,
+                        sourceField := sourceField, sourceType := sourceType) ORDER BY id) AS rules,
+       CAST(count(*) AS INTEGER) AS n_rules
+FROM route_rules WHERE targetTable IS NOT NULL
+GROUP BY targetTable
+"""
