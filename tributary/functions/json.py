@@ -68,17 +68,13 @@ def text_only(value: Column) -> Column:
 def _integer_literal(value: Column) -> Column:
     """Decimal text of a JSON integer or of integer text; NULL otherwise.
 
-    Fractions (1.5, 5.0), exponents (1e3) and other text give NULL.  Integers
-    too large for 64 bits parse as DECIMAL(p,0) and are kept as text here so
-    that the range check below rejects them.
+    Fractions (1.5, 5.0), exponents (1e3) and other text give NULL.  JSON
+    integers within 64 bits parse as integer kinds; larger ones parse as
+    decimals and are out of range for both targets anyway.
     """
     k = kind(value)
     text = F.try_variant_get(value, "$", "string")
-    is_int = (
-        (k == "BIGINT") | (k == "INT") | (k == "SMALLINT") | (k == "TINYINT")
-        | (k.startswith("DECIMAL(") & k.endswith(",0)"))
-        | ((k == "STRING") & text.rlike(INTEGER_TEXT))
-    )
+    is_int = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | ((k == "STRING") & text.rlike(INTEGER_TEXT))
     return F.when(is_int, text)
 
 

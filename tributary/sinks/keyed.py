@@ -117,20 +117,25 @@ class KeyedTable:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)
 
+    @property
+    def staging_path(self) -> str:
+        return f"{self.path}/_staging"
+
     def _rewrite_partitions(self, batch: DataFrame) -> None:
         batch = batch.persist()
         try:
             current = self._stored().select(*self.columns, SEQ)
+            if not current.inputFiles():
+                self._write_data(batch)
+                return
             incoming = batch.select(*self.keys)
+            parts: list = []
             if self.partition_by is None:
                 touched = current
             else:
                 part = self.partition_by
                 old = current.select(*self.keys, part).join(incoming, self.keys, "left_semi")
-                parts = [
-                    r[0]
-                    for r in old.select(part).union(batch.select(part)).distinct().collect()
-                ]
+                parts = [r[0] for r in old.select(part).union(batch.select(part)).distinct().collect()]
                 touched = current.filter(_in_values(part, parts))
             winners = latest_per_key(
                 touched.join(incoming, self.keys, "left_semi").unionByName(batch),
@@ -138,21 +143,28 @@ class KeyedTable:
                 [*self.version, SEQ],
             )
             rewritten = touched.join(incoming, self.keys, "left_anti").unionByName(winners)
-            # Cut the lineage before overwriting the files it was read from.
-            rewritten = rewritten.checkpoint(eager=True)
-            writer = rewritten.write.mode("overwrite")
-            if self.partition_by is None:
-                writer.parquet(self.data_path)
-                return
+            # Stage the new partitions first: the write below replaces the
+            # files they are computed from, and a failed task must still be
+            # able to re-read its input.
+            rewritten.write.mode("overwrite").parquet(self.staging_path)
+            staged = self.spark.read.schema(self.stored_schema).parquet(self.staging_path)
+            self._write_data(staged)
+            if self.partition_by is not None:
+                remaining = {r[0] for r in staged.select(self.partition_by).distinct().collect()}
+                emptied = [p for p in parts if p not in remaining]
+                if emptied:
+                    self._empty_partitions(current, emptied)
+        finally:
+            batch.unpersist()
+
+    def _write_data(self, rows: DataFrame) -> None:
+        writer = rows.select(*self.stored_schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by is None:
+            writer.parquet(self.data_path)
+        else:
             writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by).parquet(
                 self.data_path
             )
-            remaining = {r[0] for r in rewritten.select(self.partition_by).distinct().collect()}
-            emptied = [p for p in parts if p not in remaining]
-            if emptied:
-                self._empty_partitions(current, emptied)
-        finally:
-            batch.unpersist()
 
     def _empty_partitions(self, current: DataFrame, values: list) -> None:
         """Overwrite partitions that no longer hold any key with no rows."""

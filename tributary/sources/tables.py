@@ -53,6 +53,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every task slot when the input arrives in fewer
+    partitions than that (a few large files, or a small micro-batch), so that
+    message parsing runs in parallel.  Input already split at least that
+    finely is left as it is, with no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """All messages of a topic as a batch: ``seq BIGINT, value STRING``."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic)))

@@ -37,7 +37,7 @@ from tributary.session import checkpoint_root, prepare_session
 from tributary.sinks.catalog import register_table
 from tributary.sinks.keyed import COPY_ON_WRITE, MERGE_ON_READ, SEQ, KeyedTable, Quarantine
 from tributary.sources.streams import change_stream, latest_position, topic_stream
-from tributary.sources.tables import USER_CHANGES_SCHEMA
+from tributary.sources.tables import USER_CHANGES_SCHEMA, spread
 from tributary.streaming.refresh import Refreshing, snapshot_loader
 
 log = logging.getLogger(__name__)
@@ -157,7 +157,7 @@ class TopicToKeyedTable(StreamJob):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = self.decode(batch).persist()
+        decoded = self.decode(spread(batch)).persist()
         try:
             self.quarantine.write(rejected(decoded), batch_id)
             rows = self.table_rows(decoded)
@@ -340,7 +340,7 @@ class RouteTables(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.rules.get()
-        routed = route_envelopes(batch, rules).persist()
+        routed = route_envelopes(spread(batch), rules).persist()
         try:
             self.quarantine.write(rejected(routed), batch_id)
             self.routed.upsert(routed_rows(routed).withColumn(SEQ, F.col("seq")), batch_id)
