@@ -83,3 +83,31 @@ def test_batch_cuts_do_not_change_the_table(spark, tmp_path_factory, rows, cuts)
         for batch_id, piece in enumerate(pieces):
             t.upsert(frame(spark, piece), batch_id)
         assert as_set(t.read()) == expected
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    sizes=st.lists(st.integers(min_value=0, max_value=120), min_size=1, max_size=60),
+    max_messages=st.integers(min_value=1, max_value=7),
+)
+def test_bounded_batches_respect_limits(spark, tmp_path_factory, sizes, max_messages):
+    from tributary.operators.batches import bounded_batches
+
+    # Made-up messages: values of the given byte sizes, one NULL, one repeated delivery.
+    rows = [(i, "x" * n) for i, n in enumerate(sizes)] + [(len(sizes), None), (0, "x" * sizes[0])]
+    df = spark.createDataFrame(rows, "seq BIGINT, value STRING")
+    limit = 100
+    got = bounded_batches(
+        df, str(tmp_path_factory.mktemp("drain")), max_messages=max_messages, max_bytes=limit, partitions=3
+    ).collect()
+    assert sorted(r["seq"] for r in got) == list(range(len(sizes) + 1))
+    batches = {}
+    for r in got:
+        batches.setdefault(r["batch"], []).append(r)
+    assert sorted(batches) == list(range(len(batches)))
+    for members in batches.values():
+        assert len(members) <= max_messages
+        total = sum(len((r["value"] or "").encode()) for r in members)
+        assert total <= limit or len(members) == 1
+    ordered = sorted(got, key=lambda r: r["seq"])
+    assert all(a["batch"] <= b["batch"] for a, b in zip(ordered, ordered[1:]))

@@ -236,3 +236,16 @@ SELECT commit_seq, commit_time, userId, name, createTime, address, age, sex, ts,
 FROM user_changes WHERE commit_seq > 0
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, commit_seq DESC) = 1
 """
+
+
+def image_records(spark: SparkSession, tables_dir: str, image_folder: str) -> DataFrame:
+    """Current user rows with their image file attached, as JSON messages
+    ``userId, value`` ready for publishing (the image as one-line Base64)."""
+    from tributary.sources.files import attach_files, read_binary_files
+
+    users = current_rows(read_table(spark, tables_dir, "user_changes")).select(*USER_ROW_COLUMNS)
+    with_images = attach_files(users, read_binary_files(spark, image_folder), "userId")
+    value = record_to_json(
+        *USER_ROW_COLUMNS[:6], format_millis("ts").alias("ts"), "partition_day", "image"
+    )
+    return with_images.select("userId", value.alias("value"))

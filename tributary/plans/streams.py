@@ -22,6 +22,7 @@ from tributary.sources.tables import USER_CHANGES_SCHEMA, read_table, table_path
 from tributary.streaming.jobs import (
     ORDER_SCHEMA,
     PROFILE_SCHEMA,
+    DrainTopic,
     EnrichEvents,
     IngestOrders,
     IngestProfiles,
@@ -325,3 +326,11 @@ def follow_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     job.run_available()
     return job.read("commit BIGINT, " + ORDER_SCHEMA)
+
+
+def drain_messages_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct event message with the number of the bounded batch
+    (at most 100 messages and 1 MiB) that drained it."""
+    prepare_session(spark)
+    job = DrainTopic(spark, table_path(tables_dir, "event_messages"), new_work_dir(spark, "drain_messages"))
+    return job.run_available().read()

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tributary.functions import stamp
+from tributary.operators.batches import bounded_batches
 from tributary.operators.decode import accepted, decode_events, decode_orders, decode_profiles, rejected
 from tributary.operators.layouts import USER_COLUMNS, normalize_layouts, usable_layouts, validate_layout_rules
 from tributary.operators.lookup import ENRICHED_COLUMNS, dedupe_dimension, enrich_latest
@@ -441,3 +442,68 @@ class Preview(StreamJob):
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
             return self.spark.createDataFrame([], schema)
+
+
+class DrainTopic(StreamJob):
+    """Drain a topic in bounded batches, recording progress in the checkpoint.
+
+    Each micro-batch is numbered into batches of at most ``max_messages``
+    messages and ``max_bytes`` bytes, continuing the numbers of earlier
+    micro-batches.  Messages already drained by an earlier micro-batch (a
+    repeated delivery) are skipped, and a replayed micro-batch rewrites its
+    own rows, so every message is handled exactly once across restarts.
+    Deployed on a broker, ``maxOffsetsPerTrigger`` bounds each micro-batch.
+    """
+
+    SCHEMA = "seq BIGINT, value STRING, batch BIGINT"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic_path: str,
+        work_dir: str,
+        *,
+        max_messages: int = 100,
+        max_bytes: int = 1 << 20,
+        max_files_per_trigger: int | None = 1,
+        trigger_seconds: float = 2,
+    ) -> None:
+        super().__init__(spark, work_dir)
+        self.topic_path = topic_path
+        self.max_messages = max_messages
+        self.max_bytes = max_bytes
+        self.max_files_per_trigger = max_files_per_trigger
+        self.trigger_seconds = trigger_seconds
+        self.folder = f"{self.work}/drained"
+
+    def source(self) -> DataFrame:
+        return topic_stream(self.spark, self.topic_path, max_files_per_trigger=self.max_files_per_trigger)
+
+    def _earlier(self, batch_id: int) -> DataFrame:
+        try:
+            done = self.spark.read.schema(self.SCHEMA + ", _batch BIGINT").parquet(self.folder)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], self.SCHEMA + ", _batch BIGINT")
+        return done.filter(F.col("_batch") < F.lit(int(batch_id)))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self._earlier(batch_id)
+        bounds = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        seen = earlier.filter(F.col("seq").between(bounds["lo"], bounds["hi"])).select("seq")
+        fresh = batch.join(seen, "seq", "left_anti")
+        last = earlier.agg(F.max("batch")).first()[0]
+        numbered = bounded_batches(
+            fresh,
+            f"{self.work}/staging/_batch={int(batch_id)}",
+            max_messages=self.max_messages,
+            max_bytes=self.max_bytes,
+            first_batch=0 if last is None else int(last) + 1,
+        )
+        numbered.write.mode("overwrite").parquet(f"{self.folder}/_batch={int(batch_id)}")
+
+    def read(self) -> DataFrame:
+        return self._earlier(1 << 62).select("seq", "value", "batch")
