@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.decode import decode_orders
+from tributary.operators.sql import sql_over
 from tributary.plans.orders import ORDER_COLUMNS
 from tributary.plans.replicas import USER_ROW_COLUMNS, document_fields, documents_as_rows
 from tributary.session import new_work_dir, prepare_session
@@ -262,6 +263,14 @@ def index_to_warehouse_stream(
     return job.run_available().table.read()
 
 
+# The preview's projection over decoded order messages: every JSON object,
+# merged or not, with its version and day.
+PREVIEW_ORDERS_SQL = (
+    "SELECT seq, " + ", ".join(ORDER_COLUMNS) + " FROM decoded_orders "
+    "WHERE reason IS NULL OR reason = 'no_key'"
+)
+
+
 def preview_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded order message with its version and day, as shown by the
     streaming preview (one row per message, not merged)."""
@@ -270,9 +279,7 @@ def preview_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def shown(batch: DataFrame) -> DataFrame:
         decoded = decode_orders(batch.dropDuplicates(["seq"]))
-        return decoded.filter(F.col("reason").isNull() | (F.col("reason") == "no_key")).select(
-            "seq", *ORDER_COLUMNS
-        )
+        return sql_over(decoded, "decoded_orders", PREVIEW_ORDERS_SQL)
 
     job = Preview(spark, lambda: topic_stream(spark, path), new_work_dir(spark, "preview_orders"), transform=shown)
     job.run_available()

@@ -33,10 +33,11 @@ from tributary.operators.routing import (
     validate_route_rules,
 )
 from tributary.plans.orders import ORDER_COLUMNS
-from tributary.plans.replicas import USER_ROW_COLUMNS, user_document
+from tributary.plans.replicas import USER_ROW_COLUMNS, publish_records, user_document
 from tributary.session import checkpoint_root, prepare_session
 from tributary.sinks.catalog import register_table
 from tributary.sinks.keyed import COPY_ON_WRITE, MERGE_ON_READ, SEQ, KeyedTable, Quarantine
+from tributary.sources.generated import SEED_SCHEMA, generated_stream
 from tributary.sources.streams import change_stream, latest_position, topic_stream
 from tributary.sources.tables import USER_CHANGES_SCHEMA, spread
 from tributary.streaming.refresh import Refreshing, snapshot_loader
@@ -298,6 +299,8 @@ class RouteTables(StreamJob):
     Each target's typed rows are stored keyed by ``seq``, so a repeated
     delivery or a replayed batch adds nothing.  ``defaults`` gives, per target
     and field, the value a message that omits the field takes.
+    ``target_writer(table, rows)`` also appends each target's rows to an
+    external warehouse, for example with :func:`tributary.sinks.warehouse.append_jdbc`.
     """
 
     def __init__(
@@ -311,10 +314,12 @@ class RouteTables(StreamJob):
         reload_seconds: float = RULE_RELOAD_SECONDS,
         clock: Callable[[], float] | None = None,
         max_files_per_trigger: int | None = None,
+        target_writer: Callable[[str, DataFrame], None] | None = None,
     ) -> None:
         super().__init__(spark, work_dir)
         self.topic_path = topic_path
         self.defaults = defaults or {}
+        self.target_writer = target_writer
         self.max_files_per_trigger = max_files_per_trigger
         self._rules_source = rules
         self.rule_loads = 0
@@ -351,6 +356,9 @@ class RouteTables(StreamJob):
                     if name in rows.columns:
                         rows = rows.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(rows.schema[name].dataType)))
                 self.target(table, rules).upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
+                if self.target_writer is not None:
+                    # An external warehouse append, at least once per batch.
+                    self.target_writer(table, rows)
         finally:
             routed.unpersist()
 
@@ -507,3 +515,69 @@ class DrainTopic(StreamJob):
 
     def read(self) -> DataFrame:
         return self._earlier(1 << 62).select("seq", "value", "batch")
+
+
+class PublishRecords(StreamJob):
+    """Publish change rows of a keyed table as JSON messages.
+
+    Each micro-batch is written under its batch id, so a replay after a
+    restart rewrites the same messages instead of publishing them twice.
+    With ``kafka_options`` the messages go to a broker topic instead
+    (key ``commit_seq:userId``, value the JSON text)."""
+
+    trigger_seconds = CHANGE_POLL_SECONDS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        changes_path: str,
+        work_dir: str,
+        *,
+        kafka_options: Mapping[str, str] | None = None,
+        changes_schema: str = USER_CHANGES_SCHEMA,
+    ) -> None:
+        super().__init__(spark, work_dir)
+        self.changes_path = changes_path
+        self.changes_schema = changes_schema
+        self.kafka_options = dict(kafka_options or {})
+        self.folder = f"{self.work}/topic"
+
+    def source(self) -> DataFrame:
+        return change_stream(self.spark, self.changes_path, self.changes_schema)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        records = publish_records(batch)
+        if self.kafka_options:
+            key = F.concat_ws(":", F.col("commit_seq").cast("string"), "userId")
+            records.select(key.alias("key"), "value").write.format("kafka").options(**self.kafka_options).save()
+            return
+        records.write.mode("overwrite").parquet(f"{self.folder}/_batch={int(batch_id)}")
+
+    def read(self) -> DataFrame:
+        schema = "commit_seq BIGINT, userId STRING, value STRING"
+        try:
+            return self.spark.read.schema(schema).parquet(self.folder).select("commit_seq", "userId", "value")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+
+class SeedTable(StreamJob):
+    """Generated rows at a set rate into a keyed table.
+
+    With no declared key the table is keyed by ``uuid`` with version ``ts``
+    and no partition column; ``partition`` is plain data."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, *, rows_per_second: int = 1, seed: int = 42) -> None:
+        super().__init__(spark, work_dir)
+        self.rows_per_second = rows_per_second
+        self.seed = seed
+        self.table = KeyedTable(spark, f"{self.work}/table", SEED_SCHEMA, ["uuid"], ["ts"], None)
+
+    def source(self) -> DataFrame:
+        return generated_stream(self.spark, self.rows_per_second, seed=self.seed)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(SEQ, F.unix_micros(F.col("ts").cast("timestamp")))
+        self.table.upsert(rows, batch_id)
