@@ -126,3 +126,12 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per arrival number: a repeated delivery is an exact copy."""
     return messages.dropDuplicates(["seq"])
+
+
+def once_per_seq(rows: DataFrame, *keys: str) -> DataFrame:
+    """Drop the rows a repeated delivery produced.
+
+    A repeated delivery is an exact copy, and decoding is deterministic, so
+    its rows equal the first delivery's.  Deduplicating the (usually few)
+    decoded rows shuffles far less than deduplicating raw message text."""
+    return rows.dropDuplicates(["seq", *keys])

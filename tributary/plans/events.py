@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators.decode import accepted, decode_events, distinct_messages, rejected
+from tributary.operators.decode import accepted, decode_events, once_per_seq, rejected
 from tributary.operators.lookup import ENRICHED_COLUMNS, dedupe_dimension, enrich_latest
 from tributary.session import prepare_session
 from tributary.sources.tables import read_table, read_topic
@@ -43,8 +43,8 @@ def enrich_events_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event messages that enrichment sets aside, one per arrival, with the reason."""
     prepare_session(spark)
-    messages = distinct_messages(read_topic(spark, tables_dir, "event_messages"))
-    return rejected(decode_events(messages))
+    messages = read_topic(spark, tables_dir, "event_messages")
+    return once_per_seq(rejected(decode_events(messages)))
 
 
 def dedupe_user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

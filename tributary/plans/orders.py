@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.decode import accepted, decode_orders, distinct_messages, rejected
+from tributary.operators.decode import accepted, decode_orders, once_per_seq, rejected
 from tributary.operators.latest import latest_per_key
 from tributary.session import prepare_session
 from tributary.sources.tables import read_topic
@@ -41,21 +41,19 @@ def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded order message with its version and day, not merged."""
     prepare_session(spark)
-    messages = distinct_messages(read_topic(spark, tables_dir, "order_messages"))
-    decoded = decode_orders(messages)
-    return decoded.filter(F.col("reason").isNull() | (F.col("reason") == "no_key")).select(
-        "seq", *ORDER_COLUMNS
-    )
+    decoded = decode_orders(read_topic(spark, tables_dir, "order_messages"))
+    shown = decoded.filter(F.col("reason").isNull() | (F.col("reason") == "no_key"))
+    return once_per_seq(shown.select("seq", *ORDER_COLUMNS))
 
 
 def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order messages that ingestion skips, one per arrival, with the reason."""
     prepare_session(spark)
-    messages = distinct_messages(read_topic(spark, tables_dir, "order_messages"))
-    return rejected(decode_orders(messages))
+    messages = read_topic(spark, tables_dir, "order_messages")
+    return once_per_seq(rejected(decode_orders(messages)))
 
 
-_ORDER_FIELDS_SQL = """
+ORDER_FIELDS_SQL = """
 WITH m AS (
   SELECT DISTINCT seq, value FROM order_messages
 ), p AS (
@@ -87,17 +85,17 @@ WITH m AS (
 )
 """
 
-LATEST_ORDER_SQL = _ORDER_FIELDS_SQL + """
+LATEST_ORDER_SQL = ORDER_FIELDS_SQL + """
 SELECT orderId, userId, orderTime, ip, orderMoney, orderStatus, ts, partition_day
 FROM d WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY ts DESC NULLS LAST, seq DESC) = 1
 """
 
-DECODED_ORDER_MESSAGES_SQL = _ORDER_FIELDS_SQL + """
+DECODED_ORDER_MESSAGES_SQL = ORDER_FIELDS_SQL + """
 SELECT seq, orderId, userId, orderTime, ip, orderMoney, orderStatus, ts, partition_day
 FROM d WHERE j IS NOT NULL
 """
 
-SKIPPED_ORDERS_SQL = _ORDER_FIELDS_SQL + """
+SKIPPED_ORDERS_SQL = ORDER_FIELDS_SQL + """
 SELECT seq, value, reason FROM d WHERE reason IS NOT NULL
 """

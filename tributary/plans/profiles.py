@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators.decode import accepted, decode_profiles, distinct_messages, rejected
+from tributary.operators.decode import accepted, decode_profiles, once_per_seq, rejected
 from tributary.operators.latest import latest_per_key
 from tributary.session import prepare_session
 from tributary.sources.tables import read_topic
@@ -36,8 +36,8 @@ def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile messages that ingestion skips, one per arrival, with the reason."""
     prepare_session(spark)
-    messages = distinct_messages(read_topic(spark, tables_dir, "profile_messages"))
-    return rejected(decode_profiles(messages))
+    messages = read_topic(spark, tables_dir, "profile_messages")
+    return once_per_seq(rejected(decode_profiles(messages)))
 
 
 _PROFILE_FIELDS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators.decode import distinct_messages, rejected
+from tributary.operators.decode import once_per_seq, rejected
 from tributary.operators.routing import (
     collect_rules,
     group_rules,
@@ -20,20 +20,20 @@ from tributary.sources.tables import read_table, read_topic
 def _routed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
     prepare_session(spark)
     rules = collect_rules(read_table(spark, tables_dir, "route_rules"))
-    envelopes = distinct_messages(read_topic(spark, tables_dir, "envelopes"))
+    envelopes = read_topic(spark, tables_dir, "envelopes")
     return route_envelopes(envelopes, rules), rules
 
 
 def route_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every routed value: ``seq, targetTable, targetField, value``."""
     routed, _ = _routed(spark, tables_dir)
-    return routed_rows(routed)
+    return once_per_seq(routed_rows(routed), "targetField")
 
 
 def quarantine_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes that routing sets aside, one per arrival, with the reason."""
     routed, _ = _routed(spark, tables_dir)
-    return rejected(routed)
+    return once_per_seq(rejected(routed))
 
 
 def route_target(table: str):
@@ -41,7 +41,7 @@ def route_target(table: str):
 
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         routed, rules = _routed(spark, tables_dir)
-        return typed_target(routed, rules, table)
+        return once_per_seq(typed_target(routed, rules, table))
 
     run.__name__ = f"route_{table}_table"
     run.__doc__ = f"Accepted envelopes for target '{table}' as a typed table, one row per message."
