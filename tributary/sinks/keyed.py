@@ -29,6 +29,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tributary.operators.latest import latest_per_key
 
 SEQ = "_seq"
+# Largest number of batch keys looked up with a pushed-down IN filter.
+IN_FILTER_KEYS = 10_000
 BATCH = "_batch"
 MERGE_ON_READ = "merge_on_read"
 COPY_ON_WRITE = "copy_on_write"
@@ -134,8 +136,8 @@ class KeyedTable:
                 touched = current
             else:
                 part = self.partition_by
-                old = current.select(*self.keys, part).join(incoming, self.keys, "left_semi")
-                parts = [r[0] for r in old.select(part).union(batch.select(part)).distinct().collect()]
+                old = self._stored_keys(current, incoming).select(part)
+                parts = [r[0] for r in old.union(batch.select(part)).distinct().collect()]
                 touched = current.filter(_in_values(part, parts))
             winners = latest_per_key(
                 touched.join(incoming, self.keys, "left_semi").unionByName(batch),
@@ -157,14 +159,36 @@ class KeyedTable:
         finally:
             batch.unpersist()
 
+    def _stored_keys(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Stored rows (keys and partition) of the keys a batch brings.
+
+        A key may sit in any partition, so this looks at every partition.
+        For a small batch the keys go to the Parquet reader as an ``IN``
+        filter: files are sorted by key, so row groups whose key range holds
+        none of them are skipped.  A large batch is matched with a join,
+        which Spark broadcasts or shuffles by the batch's measured size."""
+        located = current.select(*self.keys, self.partition_by)
+        if len(self.keys) == 1:
+            keys = [r[0] for r in incoming.limit(IN_FILTER_KEYS + 1).collect()]
+            if len(keys) <= IN_FILTER_KEYS:
+                return located.filter(F.col(self.keys[0]).isin(keys))
+        return located.join(incoming, self.keys, "left_semi")
+
     def _write_data(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.stored_schema.fieldNames()).write.mode("overwrite")
         if self.partition_by is None:
-            writer.parquet(self.data_path)
+            rows.sortWithinPartitions(*self.keys).select(*self.stored_schema.fieldNames()).write.mode(
+                "overwrite"
+            ).parquet(self.data_path)
         else:
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by).parquet(
-                self.data_path
+            # Range-partition by (partition value, key): each partition's files
+            # hold sorted key ranges, so key filters skip row groups, and a
+            # partition holding a large share of the rows is split over tasks.
+            clustered = rows.repartitionByRange(self.partition_by, *self.keys).sortWithinPartitions(
+                self.partition_by, *self.keys
             )
+            clustered.select(*self.stored_schema.fieldNames()).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(self.partition_by).parquet(self.data_path)
 
     def _empty_partitions(self, current: DataFrame, values: list) -> None:
         """Overwrite partitions that no longer hold any key with no rows."""

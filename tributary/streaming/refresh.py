@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
@@ -69,16 +70,20 @@ def snapshot_loader(
 ) -> Callable[[], DataFrame]:
     """A loader that materializes ``read()`` as a Parquet snapshot under ``store``.
 
-    Every load writes a new numbered snapshot and returns a DataFrame over
-    it, so a snapshot in use is never rewritten underneath a running batch.
+    Loads alternate between two slots of a folder named for this process, so
+    the snapshot in use is never rewritten underneath a running batch and at
+    most two snapshots are kept per run.
     """
-    counter = {"n": 0}
+    run = uuid.uuid4().hex
+    done = {"loads": 0}
 
     def load() -> DataFrame:
-        counter["n"] += 1
-        target = f"{store.rstrip('/')}/v={counter['n']}-{int(time.time() * 1000)}"
+        # The slot not holding the snapshot in use; a failed load retries it.
+        target = f"{store.rstrip('/')}/run={run}/slot={(done['loads'] + 1) % 2}"
         frame = read()
         frame.write.mode("overwrite").parquet(target)
-        return spark.read.schema(frame.schema).parquet(target)
+        snapshot = spark.read.schema(frame.schema).parquet(target)
+        done["loads"] += 1
+        return snapshot
 
     return load
