@@ -121,3 +121,49 @@ def test_published_records_parse_back(spark, data_dir):
             assert "ts" not in doc
         else:
             assert doc["ts"] == source["ts"].strftime("%Y-%m-%d %H:%M:%S.") + f"{source['ts'].microsecond // 1000:03d}"
+
+
+def test_stamped_replicas_match_statements(spark, data_dir):
+    from tributary.plans import streams
+
+    path = f"{data_dir}/sf0.001"
+    load_time = datetime.datetime(2024, 5, 1)
+    con = duckdb.connect()
+    for t in ("user_changes", "profile_messages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
+    warehouse = streams.table_to_warehouse(spark, path, load_time=load_time).collect()
+    expected = con.execute(
+        "SELECT userId, name, createTime, address, age, sex, ts, partition_day, TIMESTAMP '2024-05-01' "
+        f"FROM ({replicas.LATEST_USER_ROW_SQL})"
+    ).fetchall()
+    assert as_rows(warehouse) == as_rows(expected)
+    chain = streams.profile_replica_chain(spark, path, load_time=load_time).collect()
+    expected = con.execute(
+        f"SELECT *, TIMESTAMP '2024-05-01' FROM ({profiles.LATEST_PROFILE_SQL})"
+    ).fetchall()
+    assert as_rows(chain) == as_rows(expected)
+
+
+@pytest.mark.parametrize("topic", ["event_messages", "order_messages", "profile_messages", "user_messages", "envelopes"])
+def test_accepted_and_rejected_cover_every_message(spark, data_dir, topic):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.decode import decode_events, decode_orders, decode_profiles
+    from tributary.operators.layouts import normalize_layouts, usable_layouts
+    from tributary.operators.routing import collect_rules, route_envelopes
+    from tributary.sources.tables import read_table, read_topic
+
+    path = f"{data_dir}/odd"
+    messages = read_topic(spark, path, topic)
+    decoders = {
+        "event_messages": decode_events,
+        "order_messages": decode_orders,
+        "profile_messages": decode_profiles,
+        "user_messages": lambda m: normalize_layouts(m, usable_layouts(read_table(spark, path, "layout_rules"))),
+        "envelopes": lambda m: route_envelopes(m, collect_rules(read_table(spark, path, "route_rules"))),
+    }
+    decoded = decoders[topic](messages)
+    good = decoded.filter(F.col("reason").isNull()).select("seq").distinct()
+    bad = decoded.filter(F.col("reason").isNotNull()).select("seq").distinct()
+    assert good.join(bad, "seq").count() == 0
+    assert good.count() + bad.count() == messages.select("seq").distinct().count()
