@@ -1,3 +1,5 @@
+"""Column functions over small made-up values, including deliberately broken JSON."""
+
 import datetime
 
 import pytest

@@ -73,7 +73,7 @@ def route_rule_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_rules(read_table(spark, tables_dir, "route_rules"))
 
 
-# Reference statement of routing over envelopes and route_rules (DuckDB).
+# Routing stated in SQL over envelopes and route_rules (DuckDB).
 # Rule rows are exploded per envelope; a message is accepted when no check fails.
 _ROUTING_SQL = """
 WITH m AS (
@@ -114,7 +114,7 @@ v AS (
   SELECT seq, max(n) > 1 AS any_dup FROM (
     SELECT seq, targetField, count(*) AS n FROM present GROUP BY seq, targetField
   ) GROUP BY seq
-), judged AS (
+), checked AS (
   SELECT e.seq, e.value,
          CASE WHEN e.j IS NULL THEN 'bad_json'
               WHEN e.tbl IS NULL OR e.tbl NOT IN (SELECT targetTable FROM known) THEN 'unknown_table'
@@ -130,12 +130,12 @@ v AS (
 
 ROUTED_VALUES_SQL = _ROUTING_SQL + """
 SELECT present.seq, present.targetTable, present.targetField, present.out_value AS value
-FROM present JOIN judged ON present.seq = judged.seq
-WHERE judged.reason IS NULL
+FROM present JOIN checked ON present.seq = checked.seq
+WHERE checked.reason IS NULL
 """
 
 REJECTED_ENVELOPES_SQL = _ROUTING_SQL + """
-SELECT seq, value, reason FROM judged WHERE reason IS NOT NULL
+SELECT seq, value, reason FROM checked WHERE reason IS NOT NULL
 """
 
 ROUTED_PEOPLE_SQL = _ROUTING_SQL + """
@@ -144,7 +144,7 @@ SELECT j.seq,
        max(CASE WHEN p.targetField = 'full_name' THEN p.out_value END) AS full_name,
        CAST(max(CASE WHEN p.targetField = 'years' THEN p.out_value END) AS INTEGER) AS years,
        max(CASE WHEN p.targetField = 'city' THEN p.out_value END) AS city
-FROM judged j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
+FROM checked j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
 WHERE j.reason IS NULL AND e.tbl = 'people'
 GROUP BY j.seq
 """
@@ -155,7 +155,7 @@ SELECT j.seq,
        CAST(max(CASE WHEN p.targetField = 'payer_id' THEN p.out_value END) AS BIGINT) AS payer_id,
        max(CASE WHEN p.targetField = 'currency' THEN p.out_value END) AS currency,
        max(CASE WHEN p.targetField = 'paid_on' THEN p.out_value END) AS paid_on
-FROM judged j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
+FROM checked j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
 WHERE j.reason IS NULL AND e.tbl = 'payments'
 GROUP BY j.seq
 """
@@ -167,7 +167,7 @@ SELECT j.seq,
        max(CASE WHEN p.targetField = 'active' THEN p.out_value END) AS active,
        CAST(max(CASE WHEN p.targetField = 'battery' THEN p.out_value END) AS INTEGER) AS battery,
        max(CASE WHEN p.targetField = 'model' THEN p.out_value END) AS model
-FROM judged j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
+FROM checked j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
 WHERE j.reason IS NULL AND e.tbl = 'devices'
 GROUP BY j.seq
 """
