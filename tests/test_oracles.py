@@ -37,6 +37,7 @@ CASES = {
     "rejection_summary": (monitoring.rejection_summary, monitoring.REJECTIONS_PER_SOURCE_AND_REASON_SQL),
     "delivery_repeats": (monitoring.delivery_repeats, monitoring.DELIVERY_REPEATS_SQL),
     "lookup_misses": (monitoring.lookup_misses, monitoring.LOOKUP_MISSES_PER_USER_SQL),
+    "late_events": (monitoring.late_events, monitoring.LATE_EVENTS_SQL),
     "user_snapshot": (replicas.user_table_snapshot, replicas.LATEST_USER_ROW_SQL),
     "user_changes": (replicas.follow_user_changes, replicas.USER_CHANGE_ROWS_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),

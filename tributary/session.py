@@ -29,15 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach.  Only when the session names none (a local session, as in tests) a
-    fresh local folder is made and set as the checkpoint folder.
+    reach; it also becomes the folder of ``DataFrame.checkpoint()``.  Only
+    when the session names none (a local session, as in tests) a fresh local
+    folder is made and set as the checkpoint folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+    else:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tributary-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
