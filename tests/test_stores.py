@@ -90,3 +90,19 @@ def test_seed_table_keeps_one_row_per_uuid(spark, work):
 def test_sql_over_a_frame(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "seq BIGINT, v STRING")
     assert sql_over(df, "frame", "SELECT seq FROM frame WHERE v IS NOT NULL").collect()[0]["seq"] == 1
+
+
+def test_routed_targets_also_append_to_a_database(spark, data_dir, derby, work):
+    from tributary.sources.tables import read_table
+    from tributary.streaming.jobs import RouteTables
+
+    sf = f"{data_dir}/sf0.001"
+
+    def to_database(table, rows):
+        append_jdbc(rows, derby, f"DW_{table.upper()}", DERBY)
+
+    job = RouteTables(
+        spark, f"{sf}/envelopes.parquet", lambda: read_table(spark, sf, "route_rules"), work, target_writer=to_database
+    ).run_available()
+    stored = jdbc_table(spark, derby, "DW_PEOPLE", DERBY)
+    assert stored.count() == job.target("people").read().count() > 0

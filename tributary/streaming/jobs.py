@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tributary.functions import stamp
 from tributary.operators.batches import bounded_batches
-from tributary.operators.decode import accepted, decode_events, decode_orders, decode_profiles, rejected
+from tributary.operators.decode import accepted, decode_events, decode_orders, decode_profiles, once_per_seq, rejected
 from tributary.operators.layouts import USER_COLUMNS, normalize_layouts, usable_layouts, validate_layout_rules
 from tributary.operators.lookup import ENRICHED_COLUMNS, dedupe_dimension, enrich_latest
 from tributary.operators.routing import (
@@ -357,8 +357,9 @@ class RouteTables(StreamJob):
                         rows = rows.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(rows.schema[name].dataType)))
                 self.target(table, rules).upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
                 if self.target_writer is not None:
-                    # An external warehouse append, at least once per batch.
-                    self.target_writer(table, rows)
+                    # An external warehouse append: repeated deliveries within
+                    # the batch are dropped; a replayed batch appends again.
+                    self.target_writer(table, once_per_seq(rows))
         finally:
             routed.unpersist()
 
