@@ -350,7 +350,7 @@ class RouteTables(StreamJob):
         try:
             self.quarantine.write(rejected(routed), batch_id)
             self.routed.upsert(routed_rows(routed).withColumn(SEQ, F.col("seq")), batch_id)
-            for table in target_tables(rules):
+            for table in target_tables(rules, writable=True):
                 rows = typed_target(routed, rules, table)
                 for name, value in self.defaults.get(table, {}).items():
                     if name in rows.columns:
