@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.decode import decode_orders
+from tributary.operators.decode import decode_orders, once_per_seq
 from tributary.operators.sql import sql_over
 from tributary.plans.orders import ORDER_COLUMNS
-from tributary.plans.replicas import USER_ROW_COLUMNS, document_fields, documents_as_rows
+from tributary.plans.replicas import USER_ROW_COLUMNS, document_fields
 from tributary.session import new_work_dir, prepare_session
 from tributary.sinks.keyed import COPY_ON_WRITE, MERGE_ON_READ
 from tributary.sources.streams import change_stream, topic_stream
@@ -25,6 +25,7 @@ from tributary.streaming.jobs import (
     PROFILE_SCHEMA,
     DrainTopic,
     EnrichEvents,
+    IndexToWarehouse,
     IngestOrders,
     IngestProfiles,
     NormalizeUsers,
@@ -227,34 +228,6 @@ def profile_replica_chain(spark: SparkSession, tables_dir: str, load_time: objec
     return warehouse.table.read()
 
 
-class IndexToWarehouse(ReplicateChanges):
-    """Follow a search index's document changes into the warehouse."""
-
-    def __init__(self, spark: SparkSession, index_changes: str, work_dir: str, *, load_time: object | None = None):
-        super().__init__(
-            spark,
-            index_changes,
-            work_dir,
-            target="warehouse",
-            load_time=load_time,
-            changes_schema="doc_id STRING, doc STRING, ts TIMESTAMP_NTZ, _seq BIGINT",
-            order_column="_seq",
-        )
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = documents_as_rows(batch.select("doc_id", "doc")).join(
-            batch.select(F.col("doc_id").alias("userId"), "_seq"), "userId"
-        )
-        self.table.upsert(
-            rows.select(*USER_ROW_COLUMNS, self.stamp().alias("update_time"), "_seq"), batch_id
-        )
-
-    def stamp(self):
-        from tributary.functions import stamp
-
-        return stamp(self.load_time)
-
-
 def index_to_warehouse_stream(
     spark: SparkSession, index_path: str, work_dir: str | None = None, load_time: object | None = None
 ) -> DataFrame:
@@ -278,8 +251,8 @@ def preview_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "order_messages")
 
     def shown(batch: DataFrame) -> DataFrame:
-        decoded = decode_orders(batch.dropDuplicates(["seq"]))
-        return sql_over(decoded, "decoded_orders", PREVIEW_ORDERS_SQL)
+        decoded = decode_orders(batch)
+        return once_per_seq(sql_over(decoded, "decoded_orders", PREVIEW_ORDERS_SQL))
 
     job = Preview(spark, lambda: topic_stream(spark, path), new_work_dir(spark, "preview_orders"), transform=shown)
     job.run_available()

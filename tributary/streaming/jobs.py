@@ -33,7 +33,7 @@ from tributary.operators.routing import (
     validate_route_rules,
 )
 from tributary.plans.orders import ORDER_COLUMNS
-from tributary.plans.replicas import USER_ROW_COLUMNS, publish_records, user_document
+from tributary.plans.replicas import USER_ROW_COLUMNS, documents_as_rows, publish_records, user_document
 from tributary.session import checkpoint_root, prepare_session
 from tributary.sinks.catalog import register_table
 from tributary.sinks.keyed import COPY_ON_WRITE, MERGE_ON_READ, SEQ, KeyedTable, Quarantine
@@ -411,6 +411,29 @@ class ReplicateChanges(StreamJob):
         self.table.upsert(rows, batch_id)
 
 
+class IndexToWarehouse(ReplicateChanges):
+    """Follow a search index's document changes into the warehouse: documents
+    are read back as typed rows and upserted by userId, stamped with the load
+    time."""
+
+    def __init__(self, spark: SparkSession, index_changes: str, work_dir: str, *, load_time: object | None = None):
+        super().__init__(
+            spark,
+            index_changes,
+            work_dir,
+            target="warehouse",
+            load_time=load_time,
+            changes_schema=INDEX_SCHEMA + ", _seq BIGINT",
+            order_column="_seq",
+        )
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        rows = documents_as_rows(batch.select("doc_id", "doc")).join(
+            batch.select(F.col("doc_id").alias("userId"), SEQ), "userId"
+        )
+        self.table.upsert(rows.select(*USER_ROW_COLUMNS, stamp(self.load_time).alias("update_time"), SEQ), batch_id)
+
+
 class Preview(StreamJob):
     """Show every row of a stream as it arrives, without merging.
 
