@@ -106,3 +106,15 @@ def test_routed_targets_also_append_to_a_database(spark, data_dir, derby, work):
     ).run_available()
     stored = jdbc_table(spark, derby, "DW_PEOPLE", DERBY)
     assert stored.count() == job.target("people").read().count() > 0
+
+
+def test_command_line_runs_a_job_and_a_report(spark, data_dir, tmp_path, capsys):
+    from tributary.__main__ import main
+
+    sf = f"{data_dir}/sf0.001"
+    assert main(["list"]) == 0
+    assert "enrich-events" in capsys.readouterr().out
+    assert main(["ingest-orders", "--tables", sf, "--work", str(tmp_path / "orders"), "--once"], spark) == 0
+    assert main(["rejection-summary", "--tables", sf, "--output", str(tmp_path / "summary")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "summary")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "orders" / "table" / "changes")).count() > 0

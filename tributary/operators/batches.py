@@ -22,6 +22,7 @@ arrival order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,8 +85,9 @@ def bounded_batches(
     """Number distinct messages ``(seq, value)`` into bounded batches.
 
     Returns ``seq, value, batch`` with batches numbered from ``first_batch``
-    upward in arrival order.  ``staging_path`` (shared storage) keeps the
-    per-partition pass, so the global numbering reads fixed input.
+    upward in arrival order.  The per-partition pass is kept in a new
+    folder under ``staging_path`` (shared storage), so the global numbering
+    reads fixed input.
     """
     spark = messages.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
@@ -96,8 +98,9 @@ def bounded_batches(
         .withColumn("part", F.spark_partition_id())
     )
     local = ranged.mapInPandas(_cutter(max_messages, max_bytes), LOCAL_SCHEMA)
-    local.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(LOCAL_SCHEMA).parquet(staging_path)
+    staged_path = f"{staging_path.rstrip('/')}/run={uuid.uuid4().hex}"
+    local.write.parquet(staged_path)
+    staged = spark.read.schema(LOCAL_SCHEMA).parquet(staged_path)
     # One row per partition: how many batches it holds.
     counts = sorted(
         (r["part"], r["n"])

@@ -201,7 +201,7 @@ def catalog_copy(
 
     work = work_dir or new_work_dir(spark, "catalog_copy")
     source = current_rows(read_table(spark, tables_dir, "user_changes")).select(*USER_ROW_COLUMNS)
-    source.write.mode("overwrite").parquet(f"{work}/source")
+    source.write.parquet(f"{work}/source")
     register_table(spark, source_name, f"{work}/source", source.schema)
     target_schema = StructType.fromDDL(CATALOG_COPY_SCHEMA)
     register_table(spark, target_name, f"{work}/target", target_schema)

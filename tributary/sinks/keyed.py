@@ -19,6 +19,7 @@ task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -72,6 +73,7 @@ class KeyedTable:
         self.partition_by = partition_by
         self.layout = layout
         self.stored_schema = StructType([*self.schema.fields, StructField(SEQ, LongType())])
+        self.run_id = uuid.uuid4().hex
 
     # -- reading ---------------------------------------------------------
     @property
@@ -121,7 +123,8 @@ class KeyedTable:
 
     @property
     def staging_path(self) -> str:
-        return f"{self.path}/_staging"
+        # One staging folder per process: rewritten by each batch of this run.
+        return f"{self.path}/_staging/run={self.run_id}"
 
     def _rewrite_partitions(self, batch: DataFrame) -> None:
         batch = batch.persist()

@@ -68,7 +68,7 @@ def latest_position(spark: SparkSession, path: str, state_dir: str) -> int:
     except Exception:
         pass
     top = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("seq").alias("seq"))
-    top.coalesce(1).write.mode("overwrite").parquet(marker)
+    top.coalesce(1).write.parquet(marker)
     value = spark.read.schema("seq BIGINT").parquet(marker).first()["seq"]
     return int(value) if value is not None else -(1 << 63)
 

@@ -11,6 +11,7 @@ row is never dropped, its version decides whether it replaces the stored row.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,8 @@ class StreamJob:
         self.spark = prepare_session(spark)
         checkpoint_root(spark)
         self.work = work_dir.rstrip("/")
+        # Names the folders this process writes once, such as rule checks.
+        self.run_id = uuid.uuid4().hex
 
     @property
     def checkpoint(self) -> str:
@@ -237,7 +240,7 @@ class NormalizeUsers(TopicToKeyedTable):
         frame = self._rules_source()
         self.rule_loads += 1
         problems = validate_layout_rules(frame)
-        problems.write.mode("overwrite").parquet(f"{self.work}/rule_problems/load={self.rule_loads}")
+        problems.write.parquet(f"{self.work}/rule_problems/run={self.run_id}/load={self.rule_loads}")
         return usable_layouts(frame)
 
     def make_table(self) -> KeyedTable:
@@ -331,7 +334,7 @@ class RouteTables(StreamJob):
         frame = self._rules_source()
         self.rule_loads += 1
         problems = validate_route_rules(frame)
-        problems.write.mode("overwrite").parquet(f"{self.work}/rule_problems/load={self.rule_loads}")
+        problems.write.parquet(f"{self.work}/rule_problems/run={self.run_id}/load={self.rule_loads}")
         return collect_rules(frame)
 
     def source(self) -> DataFrame:
