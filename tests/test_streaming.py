@@ -150,3 +150,29 @@ def test_normalization_into_existing_table_across_runs(spark, sf, work):
     arrive(messages, topic, hi // 3, hi)
     job = NormalizeUsers(spark, topic, rules_of, f"{work}/job", layout="merge_on_read").run_available()
     assert rows(job.table.read()) == rows(users.normalize_users(spark, sf))
+
+
+def test_failure_mid_batch_then_resume(spark, sf, work, monkeypatch):
+    """A job that dies after writing its quarantine but before its table
+    replays the batch on restart and ends with the same rows as one clean run."""
+    from tributary.sinks.keyed import KeyedTable
+
+    topic = f"{sf}/order_messages.parquet"
+    original = KeyedTable.upsert
+    calls = {"n": 0}
+
+    def failing(self, rows, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            original(self, rows, batch_id)
+            raise RuntimeError("executor lost")
+        return original(self, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", failing)
+    with pytest.raises(Exception):
+        IngestOrders(spark, topic, f"{work}/job").run_available()
+    monkeypatch.setattr(KeyedTable, "upsert", original)
+    job = IngestOrders(spark, topic, f"{work}/job").run_available()
+    expected = orders.latest_orders(read_topic(spark, sf, "order_messages")).drop("seq")
+    assert rows(job.table.read()) == rows(expected)
+    assert job.quarantine.read().count() == orders.quarantine_orders(spark, sf).count()
