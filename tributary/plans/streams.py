@@ -30,6 +30,7 @@ from tributary.streaming.jobs import (
     IngestProfiles,
     NormalizeUsers,
     Preview,
+    PublishRecords,
     ReplicateChanges,
     RouteTables,
 )
@@ -314,3 +315,12 @@ def drain_messages_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     job = DrainTopic(spark, table_path(tables_dir, "event_messages"), new_work_dir(spark, "drain_messages"))
     return job.run_available().read()
+
+
+def publish_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user change rows published as JSON messages by the streaming
+    publisher (one folder per batch id, so a restart publishes nothing twice),
+    read back from the topic it wrote."""
+    prepare_session(spark)
+    job = PublishRecords(spark, table_path(tables_dir, "user_changes"), new_work_dir(spark, "publish_user_records"))
+    return job.run_available().read()

@@ -198,7 +198,7 @@ class KeyedTable:
         part = self.partition_by
         folders = (
             current.filter(_in_values(part, values))
-            .select(F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]*$", 1).alias("dir"))
+            .select(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("dir"))
             .distinct()
             .collect()
         )
