@@ -37,3 +37,26 @@ def test_routing_is_map_only(spark, sf):
     # One shuffle only: dropping repeated deliveries; the rules are compiled in.
     assert text.count("Exchange") <= 2
     assert "Join" not in text
+
+
+def test_bucketed_dimension_is_not_shuffled_again(spark, sf, tmp_path):
+    from tributary.operators.decode import accepted, decode_events
+    from tributary.operators.lookup import dedupe_dimension, enrich_latest
+    from tributary.streaming.refresh import snapshot_loader
+
+    load = snapshot_loader(
+        spark, lambda: dedupe_dimension(spark.read.parquet(f"{sf}/user_dim.parquet")), str(tmp_path), bucket_by="userID"
+    )
+    snapshot = load()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = accepted(decode_events(spark.read.parquet(f"{sf}/event_messages.parquet")))
+        joined = enrich_latest(events, snapshot)
+        text = plan_text(joined)
+        assert "SortMergeJoin" in text
+        # Events are shuffled once by user (for the reduction and the join);
+        # the bucketed snapshot is read in place.
+        assert text.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

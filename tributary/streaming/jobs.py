@@ -192,7 +192,9 @@ class EnrichEvents(TopicToKeyedTable):
     ) -> None:
         self.keys = keys
         super().__init__(spark, topic_path, work_dir, **kwargs)
-        loader = snapshot_loader(spark, lambda: dedupe_dimension(users()), f"{self.work}/dimension")
+        loader = snapshot_loader(
+            spark, lambda: dedupe_dimension(users()), f"{self.work}/dimension", bucket_by="userID"
+        )
         self.users = Refreshing(loader, reload_seconds, **({"clock": clock} if clock else {}))
 
     def make_table(self) -> KeyedTable:

@@ -66,23 +66,48 @@ class Refreshing(Generic[T]):
 
 
 def snapshot_loader(
-    spark: SparkSession, read: Callable[[], DataFrame], store: str
+    spark: SparkSession,
+    read: Callable[[], DataFrame],
+    store: str,
+    *,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
 ) -> Callable[[], DataFrame]:
     """A loader that materializes ``read()`` as a Parquet snapshot under ``store``.
 
     Loads alternate between two slots of a folder named for this process, so
     the snapshot in use is never rewritten underneath a running batch and at
     most two snapshots are kept per run.
+
+    With ``bucket_by`` the snapshot is written as a bucketed catalog table on
+    that column.  A dimension too large to broadcast is then joined by
+    shuffling only the micro-batch side: the snapshot is already laid out by
+    the join key and is not shuffled again for every batch.
     """
     run = uuid.uuid4().hex
     done = {"loads": 0}
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def load() -> DataFrame:
         # The slot not holding the snapshot in use; a failed load retries it.
-        target = f"{store.rstrip('/')}/run={run}/slot={(done['loads'] + 1) % 2}"
+        slot = (done["loads"] + 1) % 2
+        target = f"{store.rstrip('/')}/run={run}/slot={slot}"
         frame = read()
-        frame.write.mode("overwrite").parquet(target)
-        snapshot = spark.read.schema(frame.schema).parquet(target)
+        if bucket_by is None:
+            frame.write.mode("overwrite").parquet(target)
+            snapshot = spark.read.schema(frame.schema).parquet(target)
+        else:
+            name = f"snapshot_{run}_{slot}"
+            (
+                frame.write.mode("overwrite")
+                .format("parquet")
+                .option("path", target)
+                .bucketBy(count, bucket_by)
+                .sortBy(bucket_by)
+                .saveAsTable(name)
+            )
+            spark.catalog.refreshTable(name)
+            snapshot = spark.table(name)
         done["loads"] += 1
         return snapshot
 
