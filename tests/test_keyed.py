@@ -111,3 +111,25 @@ def test_bounded_batches_respect_limits(spark, tmp_path_factory, sizes, max_mess
         assert total <= limit or len(members) == 1
     ordered = sorted(got, key=lambda r: r["seq"])
     assert all(a["batch"] <= b["batch"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_compaction_keeps_the_table_and_bounds_reads(spark, work, capsys):
+    t = table(spark, work, MERGE_ON_READ)
+    t.upsert(frame(spark, [("a", "1", day(0), "2024-01-01", 1), ("b", "1", day(0), "2024-01-01", 2)]), 0)
+    t.upsert(frame(spark, [("a", "2", day(1), "2024-01-02", 3)]), 1)
+    before = as_set(t.read())
+    assert t.compact() == 1
+    assert as_set(t.read()) == before
+    # A late row after compaction still loses to the newer stored row.
+    t.upsert(frame(spark, [("a", "old", None, "2023-12-31", 4), ("c", "1", day(2), "2024-01-03", 5)]), 2)
+    assert t.compact() == 2 and t.compact() == 2
+    t.upsert(frame(spark, [("b", "3", day(4), "2024-01-05", 6)]), 3)
+    assert as_set(t.read()) == [
+        ("a", "2", day(1), "2024-01-02"),
+        ("b", "3", day(4), "2024-01-05"),
+        ("c", "1", day(2), "2024-01-03"),
+    ]
+    # Folded batch folders are pruned from the scan.
+    t.read_with_seq().explain("formatted")
+    plan = capsys.readouterr().out
+    assert any("PartitionFilters" in line and "_batch" in line and "> 2" in line for line in plan.splitlines())

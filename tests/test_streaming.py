@@ -176,3 +176,15 @@ def test_failure_mid_batch_then_resume(spark, sf, work, monkeypatch):
     expected = orders.latest_orders(read_topic(spark, sf, "order_messages")).drop("seq")
     assert rows(job.table.read()) == rows(expected)
     assert job.quarantine.read().count() == orders.quarantine_orders(spark, sf).count()
+
+
+def test_compacting_job_equals_batch(spark, sf, work):
+    messages = read_topic(spark, sf, "order_messages")
+    hi = messages.agg(F.max("seq")).first()[0]
+    topic = f"{work}/topic"
+    arrive(messages, topic, -1, hi // 2)
+    IngestOrders(spark, topic, f"{work}/job", compact_every=1).run_available()
+    arrive(messages, topic, hi // 2, hi)
+    job = IngestOrders(spark, topic, f"{work}/job", compact_every=1).run_available()
+    assert job.table.compacted_upto() == 1
+    assert rows(job.table.read()) == rows(orders.latest_orders(messages).drop("seq"))

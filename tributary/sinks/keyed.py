@@ -80,24 +80,69 @@ class KeyedTable:
     def data_path(self) -> str:
         return f"{self.path}/{'changes' if self.layout == MERGE_ON_READ else 'data'}"
 
-    def _stored(self) -> DataFrame:
-        """Stored rows with ``_seq``; empty when nothing was written yet."""
-        schema = self.stored_schema
-        if self.layout == MERGE_ON_READ:
-            schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self.data_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _stored(self) -> DataFrame:
+        """Stored rows with ``_seq``; empty when nothing was written yet."""
+        schema = self.stored_schema
+        if self.layout == MERGE_ON_READ:
+            schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+        return self._read_or_empty(self.data_path, schema)
+
+    def compacted_upto(self) -> int | None:
+        """The last batch folded into a compacted base, if any."""
+        marks = self._read_or_empty(f"{self.path}/base_done", StructType.fromDDL("done BOOLEAN, upto BIGINT"))
+        row = marks.agg(F.max("upto")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
     def read_with_seq(self) -> DataFrame:
         """Current rows, one per key, with ``_seq``."""
-        stored = self._stored().select(*self.columns, SEQ)
-        if self.layout == MERGE_ON_READ:
-            return latest_per_key(stored, self.keys, [*self.version, SEQ])
-        return stored
+        if self.layout != MERGE_ON_READ:
+            return self._stored().select(*self.columns, SEQ)
+        upto = self.compacted_upto()
+        changes = self._stored()
+        if upto is not None:
+            # Batches up to the base are folded into it; the _batch filter
+            # prunes their folders from the scan.
+            base = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base/upto={upto}")
+            changes = base.unionByName(changes.filter(F.col(BATCH) > F.lit(upto)).drop(BATCH))
+        stored = changes.select(*self.columns, SEQ)
+        return latest_per_key(stored, self.keys, [*self.version, SEQ])
+
+    def compact(self) -> int | None:
+        """Fold every merge-on-read batch written so far into one base.
+
+        Later reads scan the base plus newer batch folders only.  Nothing is
+        deleted: the folded batch folders stay as the table's history.  The
+        base counts once its completion mark is written, so a compaction that
+        stops halfway is ignored by readers and can simply run again.
+        Returns the last batch folded in."""
+        if self.layout != MERGE_ON_READ:
+            raise ValueError("only merge-on-read tables are compacted")
+        changes = self._stored()
+        top = changes.agg(F.max(BATCH)).first()[0]
+        previous = self.compacted_upto()
+        if top is None or top == previous:
+            return previous
+        upto = int(top)
+        fresh = changes.filter(F.col(BATCH) <= F.lit(upto))
+        if previous is not None:
+            fresh = fresh.filter(F.col(BATCH) > F.lit(previous))
+        merged = fresh.select(*self.columns, SEQ)
+        if previous is not None:
+            base = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base/upto={previous}")
+            merged = base.select(*self.columns, SEQ).unionByName(merged)
+        folded = latest_per_key(merged.select(*self.columns, SEQ), self.keys, [*self.version, SEQ])
+        folded.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+        mark = self.spark.createDataFrame([(True,)], "done BOOLEAN")
+        mark.write.mode("overwrite").parquet(f"{self.path}/base_done/upto={upto}")
+        return upto
 
     def read(self) -> DataFrame:
         """The table as of now: one row per key."""

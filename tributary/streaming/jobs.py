@@ -62,11 +62,20 @@ INDEX_SCHEMA = "doc_id STRING, doc STRING, ts TIMESTAMP_NTZ"
 ROUTED_SCHEMA = "seq BIGINT, targetTable STRING, targetField STRING, value STRING"
 
 CHECKPOINT_SECONDS = 5
+# Merge-on-read tables fold their change log into a base every this many batches.
+COMPACT_EVERY = 100
 DIMENSION_RELOAD_SECONDS = 3600
 RULE_RELOAD_SECONDS = 120
 CHANGE_POLL_SECONDS = 4
 
 
+def compact_when_due(table: KeyedTable, batch_id: int, every: int | None) -> None:
+    """Fold a merge-on-read table's change log after every ``every`` batches,
+    so reads scan a base plus recent batches instead of the whole history."""
+    if every and table.layout == MERGE_ON_READ and (int(batch_id) + 1) % every == 0:
+        table.compact()
+
+
 class StreamJob:
     """A streaming query with a ``foreachBatch`` handler and its own folder.
 
@@ -127,8 +136,10 @@ class TopicToKeyedTable(StreamJob):
         start_at_latest: bool = False,
         table_name: str | None = None,
         max_files_per_trigger: int | None = None,
+        compact_every: int | None = COMPACT_EVERY,
     ) -> None:
         super().__init__(spark, work_dir)
+        self.compact_every = compact_every
         self.topic_path = topic_path
         self.start_at_latest = start_at_latest
         self.table_name = table_name
@@ -166,6 +177,7 @@ class TopicToKeyedTable(StreamJob):
             self.after_upsert(rows, batch_id)
         finally:
             decoded.unpersist()
+        compact_when_due(self.table, batch_id, self.compact_every)
         if self.table_name:
             location = self.table.data_path
             register_table(self.spark, self.table_name, location, self.table.schema, self.table.partition_by)
@@ -410,6 +422,7 @@ class ReplicateChanges(StreamJob):
         else:
             rows = batch.select(F.col("userId").alias("doc_id"), user_document().alias("doc"), "ts", seq)
         self.table.upsert(rows, batch_id)
+        compact_when_due(self.table, batch_id, COMPACT_EVERY)
 
 
 class IndexToWarehouse(ReplicateChanges):
