@@ -27,6 +27,7 @@ CASES = {
     "people": (routes.route_people_table, routes.ROUTED_PEOPLE_SQL),
     "payments": (routes.route_payments_table, routes.ROUTED_PAYMENTS_SQL),
     "devices": (routes.route_devices_table, routes.ROUTED_DEVICES_SQL),
+    "audit": (routes.route_audit_table, routes.ROUTED_AUDIT_SQL),
     "route_rule_problems": (routes.check_route_rules, routes.ROUTE_RULE_PROBLEMS_SQL),
     "rule_sets": (routes.route_rule_sets, routes.RULES_PER_TARGET_TABLE_SQL),
     "latest_orders": (orders.ingest_orders, orders.LATEST_ORDER_SQL),

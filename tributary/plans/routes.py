@@ -63,6 +63,13 @@ def route_devices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_target("devices")(spark, tables_dir)
 
 
+def route_audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted envelopes for target 'audit' as a typed table.  Fields whose
+    names are unsafe as columns are left out; a message giving them a value
+    is rejected."""
+    return route_target("audit")(spark, tables_dir)
+
+
 def check_route_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing rules that cannot be used safely, with the problem."""
     return validate_route_rules(read_table(spark, tables_dir, "route_rules"))
@@ -172,6 +179,14 @@ WHERE j.reason IS NULL AND e.tbl = 'devices'
 GROUP BY j.seq
 """
 
+ROUTED_AUDIT_SQL = _ROUTING_SQL + """
+SELECT j.seq,
+       max(CASE WHEN p.targetField = 'actor' THEN p.out_value END) AS actor
+FROM checked j JOIN e ON e.seq = j.seq LEFT JOIN present p ON p.seq = j.seq
+WHERE j.reason IS NULL AND e.tbl = 'audit'
+GROUP BY j.seq
+"""
+
 ROUTE_RULE_PROBLEMS_SQL = """
 SELECT id, targetTable, targetField, problem FROM (
   SELECT id, targetTable, targetField, 'bad_name' AS problem FROM route_rules
