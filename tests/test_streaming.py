@@ -188,3 +188,25 @@ def test_compacting_job_equals_batch(spark, sf, work):
     job = IngestOrders(spark, topic, f"{work}/job", compact_every=1).run_available()
     assert job.table.compacted_upto() == 1
     assert rows(job.table.read()) == rows(orders.latest_orders(messages).drop("seq"))
+
+
+def test_continuous_run_with_timed_reload(spark, sf, work):
+    """A job started with its processing-time trigger picks up files as they
+    land and reloads its dimension on the real clock."""
+    messages = read_topic(spark, sf, "event_messages")
+    hi = messages.agg(F.max("seq")).first()[0]
+    topic = f"{work}/topic"
+    arrive(messages, topic, -1, hi // 2)
+    job = EnrichEvents(
+        spark, topic, lambda: read_table(spark, sf, "user_dim"), f"{work}/job", reload_seconds=0.5, table_name=None
+    )
+    query = job.start({"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        arrive(messages, topic, hi // 2, hi)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.users.loads >= 2
+    expected = events.latest_known_events(messages, read_table(spark, sf, "user_dim")).drop("seq")
+    assert rows(job.table.read()) == rows(expected)
