@@ -42,7 +42,7 @@ def _cutter(max_messages: int, max_bytes: int):
         for frame in frames:
             if frame.empty:
                 continue
-            sizes = frame["value"].map(lambda s: 0 if s is None else len(s.encode("utf-8"))).to_numpy(np.int64)
+            sizes = frame["size"].fillna(0).to_numpy(np.int64)
             group = (index + np.arange(len(frame), dtype=np.int64)) // max_messages
             # Bytes so far within each group, continuing the group that the
             # previous Arrow batch left open.
@@ -96,6 +96,8 @@ def bounded_batches(
         .repartitionByRange(n, "seq")
         .sortWithinPartitions("seq")
         .withColumn("part", F.spark_partition_id())
+        # Byte length of each value, computed in the JVM before the pass.
+        .withColumn("size", F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint"))
     )
     local = ranged.mapInPandas(_cutter(max_messages, max_bytes), LOCAL_SCHEMA)
     staged_path = f"{staging_path.rstrip('/')}/run={uuid.uuid4().hex}"
