@@ -118,3 +118,15 @@ def test_command_line_runs_a_job_and_a_report(spark, data_dir, tmp_path, capsys)
     assert main(["rejection-summary", "--tables", sf, "--output", str(tmp_path / "summary")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "summary")).count() > 0
     assert spark.read.parquet(str(tmp_path / "orders" / "table" / "changes")).count() > 0
+
+
+def test_broker_records_become_messages(spark):
+    from tributary.sources.streams import broker_messages
+
+    # Made-up broker records shaped like the Kafka source's rows.
+    raw = spark.createDataFrame(
+        [(0, 5, bytearray(b'{"a":1}')), (1, 5, bytearray(b"x")), (0, 6, None)],
+        "partition INT, offset BIGINT, value BINARY",
+    )
+    got = sorted(tuple(r) for r in broker_messages(raw).collect())
+    assert got == [(5 * 65536, '{"a":1}'), (5 * 65536 + 1, "x"), (6 * 65536, None)]

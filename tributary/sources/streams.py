@@ -44,16 +44,22 @@ def topic_stream(
     return stream
 
 
-def broker_stream(spark: SparkSession, options: dict[str, str], fmt: str = "kafka") -> DataFrame:
-    """Messages of a broker topic as ``(seq, value)``.
+def broker_messages(raw: DataFrame, partition_bits: int = 16) -> DataFrame:
+    """Broker records (``partition``, ``offset``, binary ``value``) as
+    ``(seq, value)``.
 
-    ``seq`` orders messages within a partition by offset; partitions are
-    folded in so that ``seq`` is unique across the topic."""
-    raw = spark.readStream.format(fmt).options(**options).load()
-    seq = (F.col("offset") * F.lit(1 << 16) + F.col("partition")).cast("bigint")
+    ``seq`` orders messages within a partition by offset; the partition
+    number fills the low bits so that ``seq`` is unique across the topic."""
+    seq = (F.col("offset") * F.lit(1 << partition_bits) + F.col("partition")).cast("bigint")
     return raw.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
 
 
+def broker_stream(spark: SparkSession, options: dict[str, str], fmt: str = "kafka") -> DataFrame:
+    """Messages of a broker topic as a stream of ``(seq, value)``; ``options``
+    name the servers, the topic and ``startingOffsets`` (earliest or latest)."""
+    return broker_messages(spark.readStream.format(fmt).options(**options).load())
+
+
 def latest_position(spark: SparkSession, path: str, state_dir: str) -> int:
     """The start position of a job that starts at the latest message.
 
