@@ -130,3 +130,22 @@ def test_broker_records_become_messages(spark):
     )
     got = sorted(tuple(r) for r in broker_messages(raw).collect())
     assert got == [(5 * 65536, '{"a":1}'), (5 * 65536 + 1, "x"), (6 * 65536, None)]
+
+
+def test_catalog_table_follows_commits(spark, data_dir, tmp_path):
+    from tributary.sources.tables import table_path
+    from tributary.streaming.jobs import IngestProfiles
+
+    sf = f"{data_dir}/sf0.001"
+    messages = spark.read.parquet(table_path(sf, "profile_messages"))
+    hi = messages.agg(F.max("seq")).first()[0]
+    topic = str(tmp_path / "topic")
+    messages.filter(F.col("seq") <= hi // 2).write.parquet(topic)
+    job = IngestProfiles(spark, topic, str(tmp_path / "job"), table_name="profiles_followed")
+    job.run_available()
+    messages.filter(F.col("seq") > hi // 2).write.mode("append").parquet(topic)
+    job.run_available()
+    # The catalog table shows exactly the table's rows after both commits.
+    assert sorted(tuple(r) for r in spark.table("profiles_followed").collect()) == sorted(
+        tuple(r) for r in job.table.read().collect()
+    )

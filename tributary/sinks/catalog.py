@@ -32,12 +32,15 @@ def register_table(
     location: str,
     schema: StructType,
     partition_by: str | None = None,
+    partitions: list | None = None,
 ) -> None:
     """Register (or refresh) an external Parquet table ``name`` at ``location``.
 
     An external table of the same name at another location is re-registered
     here (dropping an external table leaves its files alone).  A managed table
-    of that name is never touched: that raises instead.
+    of that name is never touched: that raises instead.  ``partitions`` lists
+    the partition values a commit wrote; they are added one by one instead of
+    listing every partition folder again.
     """
     if spark.catalog.tableExists(name):
         info = _describe(spark, name)
@@ -45,6 +48,7 @@ def register_table(
             if info.get("Type", "").upper() != "EXTERNAL":
                 raise ValueError(f"catalog table {name} exists and is not an external table")
             spark.sql(f"DROP TABLE {_quote(name)}")
+    created = False
     if not spark.catalog.tableExists(name):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
@@ -52,8 +56,13 @@ def register_table(
             f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{partitioned} "
             f"LOCATION {_literal(location)}"
         )
+        created = True
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        if created or partitions is None or any(p is None or p == "" for p in partitions):
+            spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        elif partitions:
+            specs = " ".join(f"PARTITION (`{partition_by}` = {_literal(str(p))})" for p in partitions)
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(name)
 
 

@@ -74,6 +74,8 @@ class KeyedTable:
         self.layout = layout
         self.stored_schema = StructType([*self.schema.fields, StructField(SEQ, LongType())])
         self.run_id = uuid.uuid4().hex
+        # Partition values the last copy-on-write commit wrote (None: unknown).
+        self.last_partitions: list | None = None
 
     # -- reading ---------------------------------------------------------
     @property
@@ -176,6 +178,8 @@ class KeyedTable:
         try:
             current = self._stored().select(*self.columns, SEQ)
             if not current.inputFiles():
+                if self.partition_by is not None:
+                    self.last_partitions = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
                 self._write_data(batch)
                 return
             incoming = batch.select(*self.keys)
@@ -186,6 +190,7 @@ class KeyedTable:
                 part = self.partition_by
                 old = self._stored_keys(current, incoming).select(part)
                 parts = [r[0] for r in old.union(batch.select(part)).distinct().collect()]
+                self.last_partitions = parts
                 touched = current.filter(_in_values(part, parts))
             winners = latest_per_key(
                 touched.join(incoming, self.keys, "left_semi").unionByName(batch),

@@ -179,8 +179,14 @@ class TopicToKeyedTable(StreamJob):
             decoded.unpersist()
         compact_when_due(self.table, batch_id, self.compact_every)
         if self.table_name:
-            location = self.table.data_path
-            register_table(self.spark, self.table_name, location, self.table.schema, self.table.partition_by)
+            register_table(
+                self.spark,
+                self.table_name,
+                self.table.data_path,
+                self.table.schema,
+                self.table.partition_by,
+                self.table.last_partitions,
+            )
 
 
 class EnrichEvents(TopicToKeyedTable):
