@@ -33,8 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     when the session names none (a local session, as in tests) a fresh local
     folder is made and set as the checkpoint folder.
     """
-    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server names the folder.
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        return root.rstrip("/")
     if root:
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)

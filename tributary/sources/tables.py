@@ -58,10 +58,14 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than that (a few large files, or a small micro-batch), so that
     message parsing runs in parallel.  Input already split at least that
     finely is left as it is, with no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect) read
+        # input as it is split.
+        return df
+    return df.repartition(slots) if parts < slots else df
 
 
 def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
