@@ -19,6 +19,7 @@ task.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -98,10 +99,16 @@ class KeyedTable:
         return self._read_or_empty(self.data_path, schema)
 
     def compacted_upto(self) -> int | None:
-        """The last batch folded into a compacted base, if any."""
-        marks = self._read_or_empty(f"{self.path}/base_done", StructType.fromDDL("done BOOLEAN, upto BIGINT"))
-        row = marks.agg(F.max("upto")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        """The last batch folded into a compacted base, if any.  Read from the
+        completion marks' folder names: a listing, no Spark job."""
+        try:
+            marks = self.spark.read.schema("done BOOLEAN, upto BIGINT").parquet(f"{self.path}/base_done")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            return None
+        found = [int(m.group(1)) for f in marks.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
+        return max(found) if found else None
 
     def read_with_seq(self) -> DataFrame:
         """Current rows, one per key, with ``_seq``."""
