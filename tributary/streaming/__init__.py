@@ -1,0 +1,2 @@
+"""Structured Streaming jobs (``foreachBatch`` with checkpoints and
+idempotent batch writes) and lookups reloaded on a timer."""
