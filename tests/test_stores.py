@@ -149,3 +149,24 @@ def test_catalog_table_follows_commits(spark, data_dir, tmp_path):
     assert sorted(tuple(r) for r in spark.table("profiles_followed").collect()) == sorted(
         tuple(r) for r in job.table.read().collect()
     )
+
+
+def test_routed_fields_take_target_defaults(spark, data_dir, work):
+    from tributary.sources.tables import read_table
+    from tributary.streaming.jobs import RouteTables
+
+    sf = f"{data_dir}/sf0.001"
+    plain = RouteTables(
+        spark, f"{sf}/envelopes.parquet", lambda: read_table(spark, sf, "route_rules"), f"{work}/plain"
+    ).run_available()
+    defaulted = RouteTables(
+        spark,
+        f"{sf}/envelopes.parquet",
+        lambda: read_table(spark, sf, "route_rules"),
+        f"{work}/defaulted",
+        defaults={"people": {"city": "unknown"}},
+    ).run_available()
+    before = {r["seq"]: r["city"] for r in plain.target("people").read().collect()}
+    after = {r["seq"]: r["city"] for r in defaulted.target("people").read().collect()}
+    assert before.keys() == after.keys()
+    assert all(after[k] == (v if v is not None else "unknown") for k, v in before.items())
