@@ -133,3 +133,19 @@ def test_compaction_keeps_the_table_and_bounds_reads(spark, work, capsys):
     t.read_with_seq().explain("formatted")
     plan = capsys.readouterr().out
     assert any("PartitionFilters" in line and "_batch" in line and "> 2" in line for line in plan.splitlines())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=50)), min_size=1, max_size=40))
+def test_max_before_equals_a_running_maximum(spark, values):
+    from tributary.operators.arrival import max_before
+
+    # Made-up rows: a value per arrival number, some NULL.
+    df = spark.createDataFrame(list(enumerate(values)), "seq BIGINT, v INT")
+    got = {r["seq"]: r["seen"] for r in max_before(df, "seq", "v", "seen", partitions=3).collect()}
+    best, expected = None, {}
+    for seq, v in enumerate(values):
+        expected[seq] = best
+        if v is not None and (best is None or v > best):
+            best = v
+    assert got == expected
