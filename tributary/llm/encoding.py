@@ -12,13 +12,14 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_CACHED = 500_000
+MAX_CACHED = 1_000_000
 # How byte-level tokenizers cut a text into words before merging bytes.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -62,15 +63,16 @@ class Encoder:
             self.words = {}
         head, *tail = text.split(" ")
         pieces = self.pieces
-        for piece in tail:
-            if piece not in pieces:
-                # A piece with white space at an edge may share a token with its neighbour.
-                pieces[piece] = self._tokens(" " + piece) if piece and piece == piece.strip() else None
-        found = list(map(pieces.__getitem__, tail))
-        if None in found or tail and head[-1:].isspace():
-            head, *tail = SINGLE_SPACE.split(text)
-            found = [self._tokens(" " + piece) for piece in tail]
-        return self._tokens(head) + b"".join(found)
+        for piece in filterfalse(pieces.__contains__, tail):
+            # A piece with white space at an edge may share a token with its neighbour.
+            pieces[piece] = self._tokens(" " + piece) if piece and piece == piece.strip() else None
+        if not (tail and head[-1:].isspace()):
+            try:
+                return self._tokens(head) + b"".join(map(pieces.__getitem__, tail))
+            except TypeError:  # a piece that can't stand alone
+                pass
+        head, *tail = SINGLE_SPACE.split(text)
+        return self._tokens(head) + b"".join(self._tokens(" " + piece) for piece in tail)
 
     def _tokens(self, piece: str) -> bytes:
         out = []
