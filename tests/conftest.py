@@ -39,8 +39,3 @@ def data_dir():
 @pytest.fixture
 def work(tmp_path):
     return str(tmp_path)
-
-
-def messages(spark, rows):
-    """A topic batch ``(seq, value)`` from Python tuples."""
-    return spark.createDataFrame(rows, "seq BIGINT, value STRING")

@@ -2,7 +2,7 @@
 
 All messages here are made up for the tests."""
 
-from conftest import messages
+from topic_rows import messages
 
 from tributary.operators.decode import accepted, decode_events, decode_orders, decode_profiles, rejected
 from tributary.operators.lookup import dedupe_dimension
