@@ -37,6 +37,15 @@ def one(spark, value, expr):
         ('"text"', False),
         ("12", False),
         ("{bad", False),
+        ('{"a":1} \n', True),
+        ('{"a":[{"b":1}]}', True),
+        ('{"a":1} xyz', False),
+        ('{"a":1}{"b":2}', False),
+        ('{"a":1}}', False),
+        ('{"a":1}]', False),
+        ('{"a":1},{"b":2}', False),
+        ('{"a":1},null', False),
+        ('{"a":1},"b":2', False),
         ('{"a":', False),
         ("", False),
         (None, False),
@@ -56,6 +65,7 @@ def test_repeated_key_keeps_last_value(spark):
     [
         ("12", 12),
         ('"12"', 12),
+        ('"12\\n"', None),
         ('"-5"', -5),
         ('"+7"', 7),
         ('"007"', 7),

@@ -85,17 +85,14 @@ def test_matches_statement(spark, tables, name):
 
 def test_catalog_copy_appends_by_position(spark, data_dir, work):
     path = f"{data_dir}/sf0.001"
-    copied = replicas.catalog_copy(spark, path, work_dir=work)
+    copied = replicas.catalog_copy(spark, path, work_dir=work, target_name="copied_twice")
     assert copied.columns == ["userid", "name", "age", "address", "sex", "ts", "createtime", "partition_day"]
     once = as_rows(copied.collect())
     con = duckdb.connect()
     con.execute(f"CREATE VIEW user_changes AS SELECT * FROM '{path}/user_changes.parquet'")
     assert once == as_rows(con.execute(replicas.CATALOG_COPY_SQL).fetchall())
-    from tributary.sinks.catalog import insert_by_position
-
-    insert_by_position(spark, "user_table", "user_table_copy", replicas.CATALOG_COPY_ORDER)
-    spark.catalog.refreshTable("user_table_copy")
-    assert spark.table("user_table_copy").count() == 2 * len(once)
+    again = replicas.catalog_copy(spark, path, target_name="copied_twice")
+    assert as_rows(again.collect()) == as_rows([row for row in once for _ in range(2)])
 
 
 def test_index_round_trip_and_stamp(spark, data_dir, work):

@@ -170,3 +170,14 @@ def test_routed_fields_take_target_defaults(spark, data_dir, work):
     after = {r["seq"]: r["city"] for r in defaulted.target("people").read().collect()}
     assert before.keys() == after.keys()
     assert all(after[k] == (v if v is not None else "unknown") for k, v in before.items())
+
+
+def test_later_index_commits_win_at_equal_versions(spark, work):
+    from tributary.streaming.jobs import IndexToWarehouse
+
+    doc = '{"name":"%s","createTime":"2024-02-03 04:05:06","ts":"2024-02-03 04:05:06","partition_day":"2024-02-03"}'
+    job = IndexToWarehouse(spark, f"{work}/index", f"{work}/job")
+    for number, versions in enumerate(([(1, "old"), (2, "newer")], [(3, "newest")])):
+        rows = [("k1", doc % name, seq) for seq, name in versions]
+        job.handle(spark.createDataFrame(rows, "doc_id STRING, doc STRING, _seq BIGINT"), number)
+    assert [(row.userId, row.name) for row in job.table.read().collect()] == [("k1", "newest")]

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain decimal integers, with an optional sign: "12", "-5", "+7", "007".
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal numbers with an optional fraction and exponent: "1.50", "-2", "1e3".
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -23,13 +23,20 @@ def parse_object(value: Column | str) -> Column:
     """Parse text into a VARIANT, or NULL unless it is a JSON object.
 
     NULL, empty, truncated and non-JSON text give NULL, and so do valid JSON
-    arrays, strings and numbers.
+    arrays, strings and numbers, and an object with anything but white space
+    after it.
     """
     value = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(value)
+    # The parser ignores what follows a value.  Inside brackets, only a closing
+    # bracket or a comma could follow the object unnoticed.
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    # Inside an object, a closing bracket doesn't go unnoticed.
+    nested = F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull()
     # A parsed value whose text opens with "{" is an object; this avoids
     # walking the whole value to compute its schema.
-    return F.when(value.rlike(r"^\s*\{"), parsed)
+    opens = value.rlike(r"^\s*\{")
+    return F.when(opens & alone & (~value.rlike(r"\}\s*\]") | nested), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_path(key: str) -> str:

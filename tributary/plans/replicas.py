@@ -9,6 +9,8 @@ an older ``ts`` never replaces a newer row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -115,14 +117,15 @@ def document_fields(docs: DataFrame) -> DataFrame:
     )
 
 
-def documents_as_rows(docs: DataFrame) -> DataFrame:
+def documents_as_rows(docs: DataFrame, *others: str) -> DataFrame:
     """Typed user rows from index documents ``(doc_id, doc)``.
 
     Text fields are NULL when absent or not text; age and sex are integers or
     integer text, else NULL; ts is parsed from ``yyyy-MM-dd HH:mm:ss[.SSS]``
     text only.  A document that is not a JSON object yields NULL fields.
+    ``others`` names columns of ``docs`` to keep.
     """
-    parsed = with_parsed(docs.select("doc_id", "doc"), "doc")
+    parsed = with_parsed(docs.select("doc_id", "doc", *others), "doc")
     obj = F.col("_obj")
     return parsed.select(
         F.col("doc_id").alias("userId"),
@@ -133,6 +136,7 @@ def documents_as_rows(docs: DataFrame) -> DataFrame:
         strict_int(field(obj, "sex"), 32).alias("sex"),
         parse_timestamp(text_only(field(obj, "ts"))).alias("ts"),
         text_only(field(obj, "partition_day")).alias("partition_day"),
+        *others,
     )
 
 
@@ -194,17 +198,17 @@ def catalog_copy(
     The keyed user table (its current rows) is published in the catalog as
     ``source_name``; ``target_name`` is an external table whose columns follow
     a new order, and rows are appended to it by column position.  Each run
-    appends again.
+    appends again: a target that the catalog already has keeps its rows.
     """
     from tributary.session import new_work_dir
-    from tributary.sinks.catalog import insert_by_position, register_table
+    from tributary.sinks.catalog import create_external_table, insert_by_position, register_table
 
     work = work_dir or new_work_dir(spark, "catalog_copy")
     source = current_rows(read_table(spark, tables_dir, "user_changes")).select(*USER_ROW_COLUMNS)
-    source.write.parquet(f"{work}/source")
-    register_table(spark, source_name, f"{work}/source", source.schema)
-    target_schema = StructType.fromDDL(CATALOG_COPY_SCHEMA)
-    register_table(spark, target_name, f"{work}/target", target_schema)
+    snapshot = f"{work}/source-{uuid.uuid4().hex}"
+    source.write.parquet(snapshot)
+    register_table(spark, source_name, snapshot, source.schema)
+    create_external_table(spark, target_name, f"{work}/target", StructType.fromDDL(CATALOG_COPY_SCHEMA))
     insert_by_position(spark, source_name, target_name, CATALOG_COPY_ORDER)
     spark.catalog.refreshTable(target_name)
     return spark.table(target_name)

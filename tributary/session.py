@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     else:
         root = context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tributary-")
         context.setCheckpointDir(root)
     return root.rstrip("/")

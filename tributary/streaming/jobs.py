@@ -448,9 +448,7 @@ class IndexToWarehouse(ReplicateChanges):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = documents_as_rows(batch.select("doc_id", "doc")).join(
-            batch.select(F.col("doc_id").alias("userId"), SEQ), "userId"
-        )
+        rows = documents_as_rows(batch, SEQ)
         self.table.upsert(rows.select(*USER_ROW_COLUMNS, stamp(self.load_time).alias("update_time"), SEQ), batch_id)
 
 
