@@ -75,8 +75,15 @@ class Encoder:
         return self._tokens(head) + b"".join(self._tokens(" " + piece) for piece in tail)
 
     def _tokens(self, piece: str) -> bytes:
+        # Most pieces are a space and letters, perhaps with a sign after them.
+        if piece[1:].isalpha() and piece[0] == " ":
+            words = [piece]
+        elif piece[1:-1].isalpha() and piece[0] == " " and piece[-1] in ",.":
+            words = [piece[:-1], piece[-1]]
+        else:
+            words = WORD.findall(piece)
         out = []
-        for word in WORD.findall(piece):
+        for word in words:
             ids = self.words.get(word)
             if ids is None:
                 shown = word.encode().decode("latin-1").translate(self.characters)
