@@ -161,10 +161,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 continue
             spans, source_spans = ([m.span() for m in WORD.finditer(x)] for x in (text, source))
             a, b = ([x[s:e].lower() for s, e in own] for x, own in ((text, spans), (source, source_spans)))
+            reported: list[tuple[int, int]] = []
             for chain in chains([(x["place"], x["there"]) for x in found if x["place"] < len(a) and x["there"] < len(b)]):
                 start, end, source_start, source_end, equal = aligned(a, b, chain)
                 share = equal / max(end - start, source_end - source_start, 1)
-                if equal >= MIN_WORDS and share >= MIN_SIMILARITY:
+                # A chain left beside a better one may grow into the same passage.
+                apart = all(end <= x or y <= start for x, y in reported)
+                if apart and equal >= MIN_WORDS and share >= MIN_SIMILARITY:
+                    reported.append((start, end))
                     rows.append((spans[start][0], spans[end - 1][1], source_spans[source_start][0], source_spans[source_end - 1][1], equal, share))
                     ids.append(i)
         if not rows:
