@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.components import connected
 from tributary.llm.hashing import mix, run_hashes, signed, text_bytes
 from tributary.llm.ngram_join import count_bins, crowded, join_regions, node_bins
 from tributary.llm.tables import in_slices, map_arrow, map_texts, read_table, saved
@@ -112,8 +111,12 @@ def similar_lines(texts: DataFrame) -> DataFrame:
 
     def compare(part: pa.RecordBatch) -> pa.RecordBatch:
         shared, either = [], []
-        for a, b in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-            x, y = ({line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE + 1, 1))} for line in (a, b))
+        known: dict[bytes, set[bytes]] = {}
+        for pair in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
+            for line in pair:
+                if line not in known:
+                    known[line] = {line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE + 1, 1))}
+            x, y = known[pair[0]], known[pair[1]]
             shared.append(len(x & y))
             either.append(len(x) + len(y) - shared[-1])
         return pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(shared, pa.int32()), pa.array(either, pa.int32())], ["a", "b", "shared", "either"])
@@ -122,7 +125,7 @@ def similar_lines(texts: DataFrame) -> DataFrame:
         x, y = (lines.select(F.col("node").alias(name), F.col("line").alias(f"{name}_line")) for name in ("a", "b"))
         return map_texts(pairs.join(x, "a").join(y, "b").select("a", "b", "a_line", "b_line"), compare, "a BIGINT, b BIGINT, shared INT, either INT")
 
-    return connected(join_regions(members, measure, PERCENT))
+    return join_regions(members, measure, PERCENT)
 
 
 def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -109,10 +109,11 @@ def crowded(entries: DataFrame) -> DataFrame:
 
 
 def join_regions(members: DataFrame, measure: Callable[[DataFrame], DataFrame], percent: int, few: int = FEW) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar documents of each region.
+    """The group of every document that has similar ones: ``node`` and ``component``.
 
     ``members`` comes from ``crowded``; ``measure`` adds ``shared`` and
-    ``either`` to pairs, as ``distances`` does.  Not every similar pair becomes a link, but links connect it.
+    ``either`` to pairs, as ``distances`` does.  Pairs that other links
+    already connect aren't measured.
     """
     near = members.where(reachable(F.col("size"), F.col("place"), F.col("center.size"), F.col("center.place"), percent))
     measured = saved(measure(near.select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct()), "distances")
@@ -132,7 +133,7 @@ def join_regions(members: DataFrame, measure: Callable[[DataFrame], DataFrame],
         parts = named.groupBy("region", "component").count().groupBy("region").agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("main"))
         left = saved(named.join(parts.where("parts > 1"), "region"), "regions")
         if left.isEmpty():
-            return links
+            return groups
         # The next pivots: a few documents outside each region's main group.
         order = Window.partitionBy("region").orderBy(F.col("component") == F.col("main"), "place", "node")
         ranked = left.withColumn("pivot", (F.row_number().over(order) <= few) & (F.col("component") != F.col("main")))
@@ -202,7 +203,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     sets = map_texts(texts.select("text"), collect_sets, "node BIGINT, shingles ARRAY<BIGINT>")
     sets = saved(sets.dropDuplicates(["node"]), "shingle_sets")
-    groups = connected(join_regions(members, lambda pairs: distances(pairs, sets), percent))
+    groups = join_regions(members, lambda pairs: distances(pairs, sets), percent)
 
     named = known.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("lowest"))
