@@ -51,6 +51,13 @@ def test_copy_on_write_moves_key_and_keeps_newer_row(spark, work):
     assert as_set(t.read()) == [("a", "x2", day(3), "2024-01-04"), ("b", "y2", day(5), "2024-01-06")]
 
 
+def test_last_key_leaves_a_day_with_special_characters(spark, work):
+    t = table(spark, work, COPY_ON_WRITE)
+    for i, name in enumerate(["2024/01/01", "1 Jan 2024", "100%+1=a", "2024-01-04"]):
+        t.upsert(frame(spark, [("a", str(i), day(i), name, i)]), i)
+        assert as_set(t.read()) == [("a", str(i), day(i), name)]
+
+
 def test_replaying_a_batch_changes_nothing(spark, work):
     for layout in (COPY_ON_WRITE, MERGE_ON_READ):
         t = table(spark, f"{work}/{layout}", layout)

@@ -109,6 +109,27 @@ def lenient_double(value: Column) -> Column:
     )
 
 
+def quote_numbers(value: Column | str) -> Column:
+    """JSON text with each number as a string, spelled as it was.
+
+    Parsers turn 1.50 into 1.5 and 1e3 into 1000.0.  The text is cut at its
+    quotes, so every other piece lies outside strings.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    # Valid JSON holds no bare control characters, so they can stand for escapes.
+    escapes = [("\\\\", "\x01"), ('\\"', "\x02")]
+    for escape, mark in escapes:
+        value = F.replace(value, F.lit(escape), F.lit(mark))
+    pieces = F.transform(
+        F.split(value, '"'),
+        lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, r"(-?[0-9][0-9.eE+-]*)", '"$1"')).otherwise(piece),
+    )
+    value = F.array_join(pieces, '"')
+    for escape, mark in escapes:
+        value = F.replace(value, F.lit(mark), F.lit(escape))
+    return value
+
+
 def text_to_integer(text: Column, bits: int = 32) -> Column:
     """Integer text (already extracted as a string) to INT or BIGINT; NULL if
     it is not plain integer text or is out of range."""

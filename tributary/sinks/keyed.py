@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tributary.operators.latest import latest_per_key
 
 SEQ = "_seq"
-# Largest number of batch keys looked up with a pushed-down IN filter.
-IN_FILTER_KEYS = 10_000
 BATCH = "_batch"
 MERGE_ON_READ = "merge_on_read"
 COPY_ON_WRITE = "copy_on_write"
@@ -222,17 +221,10 @@ class KeyedTable:
     def _stored_keys(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
         """Stored rows (keys and partition) of the keys a batch brings.
 
-        A key may sit in any partition, so this looks at every partition.
-        For a small batch the keys go to the Parquet reader as an ``IN``
-        filter: files are sorted by key, so row groups whose key range holds
-        none of them are skipped.  A large batch is matched with a join,
-        which Spark broadcasts or shuffles by the batch's measured size."""
-        located = current.select(*self.keys, self.partition_by)
-        if len(self.keys) == 1:
-            keys = [r[0] for r in incoming.limit(IN_FILTER_KEYS + 1).collect()]
-            if len(keys) <= IN_FILTER_KEYS:
-                return located.filter(F.col(self.keys[0]).isin(keys))
-        return located.join(incoming, self.keys, "left_semi")
+        A key may sit in any partition, so this reads the key and partition
+        columns of the whole table.  Spark broadcasts or shuffles the batch's
+        keys by their measured size."""
+        return current.select(*self.keys, self.partition_by).join(incoming, self.keys, "left_semi")
 
     def _write_data(self, rows: DataFrame) -> None:
         if self.partition_by is None:
@@ -261,7 +253,8 @@ class KeyedTable:
         )
         empty = self.spark.createDataFrame([], StructType([f for f in self.stored_schema.fields if f.name != part]))
         for row in folders:
-            empty.write.mode("overwrite").parquet(row["dir"])
+            # File paths are given URL-encoded, on top of the folder name's own escapes.
+            empty.write.mode("overwrite").parquet(unquote(row["dir"]))
 
 
 def _in_values(column: str, values: list):

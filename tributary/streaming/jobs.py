@@ -316,7 +316,8 @@ class RouteTables(StreamJob):
     """Envelopes routed by reloaded rules to one warehouse table per target.
 
     Each target's typed rows are stored keyed by ``seq``, so a repeated
-    delivery or a replayed batch adds nothing.  ``defaults`` gives, per target
+    delivery or a replayed batch adds nothing.  A batch writes only to the
+    targets that it has rows for.  ``defaults`` gives, per target
     and field, the value a message that omits the field takes.
     ``target_writer(table, rows)`` also appends each target's rows to an
     external warehouse, for example with :func:`tributary.sinks.warehouse.append_jdbc`.
@@ -369,12 +370,14 @@ class RouteTables(StreamJob):
         try:
             self.quarantine.write(rejected(routed), batch_id)
             self.routed.upsert(routed_rows(routed).withColumn(SEQ, F.col("seq")), batch_id)
-            for table in target_tables(rules, writable=True):
+            given = {r[0] for r in accepted(routed).select("targetTable").distinct().collect()}
+            for table in (t for t in target_tables(rules, writable=True) if t in given):
                 rows = typed_target(routed, rules, table)
                 for name, value in self.defaults.get(table, {}).items():
                     if name in rows.columns:
                         rows = rows.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(rows.schema[name].dataType)))
-                self.target(table, rules).upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
+                target = self.target(table, rules)
+                target.upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
                 if self.target_writer is not None:
                     # An external warehouse append: repeated deliveries within
                     # the batch are dropped; a replayed batch appends again.
