@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import regex
@@ -38,6 +37,18 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in shown} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
+class Known(dict):
+    """Results of a function, kept by argument."""
+
+    def __init__(self, find: Callable[[str], bytes | None]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes | None:
+        found = self[key] = self.find(key)
+        return found
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit token ids."""
 
@@ -47,8 +58,9 @@ class Encoder:
         cut = self.tokenizer.pre_tokenizer
         self.by_piece = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
         self.characters = byte_characters()
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes | None] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        self.words = Known(self._word)
+        self.pieces = Known(self._piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
@@ -57,40 +69,33 @@ class Encoder:
         return [self._encode(text) for text in texts]
 
     def _encode(self, text: str) -> bytes:
-        if len(self.pieces) > MAX_CACHED:
-            self.pieces = {}
-        if len(self.words) > MAX_CACHED:
-            self.words = {}
+        for known in (self.pieces, self.words):
+            if len(known) > MAX_CACHED:
+                known.clear()
         head, *tail = text.split(" ")
-        pieces = self.pieces
-        for piece in filterfalse(pieces.__contains__, tail):
-            # A piece with white space at an edge may share a token with its neighbour.
-            pieces[piece] = self._tokens(" " + piece) if piece and piece == piece.strip() else None
         if not (tail and head[-1:].isspace()):
             try:
-                return self._tokens(head) + b"".join(map(pieces.__getitem__, tail))
+                return self._tokens(head) + b"".join(map(self.pieces.__getitem__, tail))
             except TypeError:  # a piece that can't stand alone
                 pass
         head, *tail = SINGLE_SPACE.split(text)
         return self._tokens(head) + b"".join(self._tokens(" " + piece) for piece in tail)
 
-    def _tokens(self, piece: str) -> bytes:
-        # Most pieces are a space and letters, perhaps with a sign after them.
-        if piece[1:].isalpha() and piece[0] == " ":
-            words = [piece]
-        elif piece[1:-1].isalpha() and piece[0] == " " and piece[-1] in ",.":
-            words = [piece[:-1], piece[-1]]
-        else:
-            words = WORD.findall(piece)
-        out = []
-        for word in words:
-            ids = self.words.get(word)
-            if ids is None:
-                shown = word.encode().decode("latin-1").translate(self.characters)
-                found = [x.id for x in self.tokenizer.model.tokenize(shown)]
-                ids = self.words[word] = struct.pack(f"<{len(found)}I", *found)
-            out.append(ids)
-        return b"".join(out)
+    def _piece(self, piece: str) -> bytes | None:
+        """The tokens of a space and ``piece``; none if white space at its edge may share a token with its neighbour."""
+        # Most pieces are letters, perhaps with a sign after them.
+        if piece.isalpha():
+            return self.words[" " + piece]
+        if piece[:-1].isalpha() and piece[-1] in ",.":
+            return self.words[" " + piece[:-1]] + self.words[piece[-1]]
+        return self._tokens(" " + piece) if piece and piece == piece.strip() else None
+
+    def _tokens(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
+
+    def _word(self, word: str) -> bytes:
+        shown = word.encode().decode("latin-1").translate(self.characters)
+        return b"".join([self.packed[x.id] for x in self.tokenizer.model.tokenize(shown)])
 
 
 @lru_cache(maxsize=2)
