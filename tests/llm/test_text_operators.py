@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tributary.llm import encoding, fingerprints, line_dedup, mixing, ngram_join, packing, passages, quality, secrets, token_files
 from tributary.llm.hashing import shingles, word_hashes
@@ -143,9 +144,10 @@ def test_common_lines_go_and_documents_of_nothing_else_are_rejected(spark):
 
 def test_token_ids_equal_those_of_whole_texts(texts):
     own = encoding.Encoder(tokenizer())
-    odd = [text or "" for text in texts.values()] + ["a  b", " a b ", "x\n\ny  z", "it's don't ", "　a b", "a\x1c b", "<|endoftext|> a"]
-    expected = [np.array(x.ids, "<u4").tobytes() for x in own.tokenizer.encode_batch(odd, add_special_tokens=False)]
+    odd = [text or "" for text in texts.values()] + ["a  b", " a b ", "x\n\ny  z", "it's don't ", "　a b", "a\x1c b", "<|endoftext|> a", "one<|endoftext|>\n two"]
+    expected = [np.array(x.ids, "<u4").tobytes() for x in Tokenizer.from_file(tokenizer()).encode_batch(odd, add_special_tokens=False)]
     assert own.encode(odd) == expected
+    assert np.frombuffer(own.encode(["<|endoftext|> a"])[0], "<u4").tolist() == [50256, 257]
 
 
 def test_best_ends_cost_least():

@@ -2,8 +2,8 @@
 
 Byte-level tokenizers never join tokens across a single space between two
 words.  Such texts are cut there, and each distinct piece is tokenized once
-per worker process.  The ids equal those of encoding the whole text, with the
-strings of special tokens taken as ordinary text.
+per worker process.  The ids equal those of encoding the whole text.  Texts with
+the string of an added token, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         cut = self.tokenizer.pre_tokenizer
         self.by_piece = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
         self.characters = byte_characters()
@@ -69,6 +69,8 @@ class Encoder:
         return [self._encode(text) for text in texts]
 
     def _encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         for known in (self.pieces, self.words):
             if len(known) > MAX_CACHED:
                 known.clear()
