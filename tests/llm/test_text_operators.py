@@ -190,19 +190,26 @@ def test_token_files_round_trip(docs, texts, tmp_path):
     assert len(ids) == len(mask) == token_files.SEQUENCE
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    blocks = mixing.quotas({"a": 5, "b": 1, None: 2.5, "c": 0.01}, 97)
-    plan = mixing.schedule(blocks)
-    assert sorted(slot for *_, slot in plan) == list(range(97))
-    seen = dict.fromkeys(blocks, 0)
-    for source, _, release, deadline, slot in plan:
-        assert release <= slot < deadline
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 1, None: 2.5, "c": 0.01}, {"a": 0.999, "b": 0.001}, {"a": 0.5} | {f"s{i}": 0.5 / 1200 for i in range(1200)}])
+def test_sources_stay_within_a_block_of_their_share(weights):
+    total, slots = sum(weights.values()), 5000
+    plan = mixing.schedule({name: int(slots * weight / total) + 1 for name, weight in weights.items()}, weights)
+    seen = dict.fromkeys(weights, 0)
+    for at, (source, block, release, deadline, slot) in enumerate(plan[: slots - 1]):
+        assert release <= slot == at < deadline and block == seen[source]
         seen[source] += 1
-        assert all(abs(seen[name] - n * (slot + 1) / 97) < 1 for name, n in blocks.items())
+        if at % 50 == 0 or len(weights) < 5:
+            assert all(abs(seen[name] - weight / total * (slot + 1)) < 1 + 1e-9 for name, weight in weights.items())
+
+
+def test_a_source_that_runs_out_or_weighs_nothing_loses_no_block():
+    plan = mixing.schedule({"a": 3, "b": 200, "c": 4}, {"a": 2, "b": 1, "c": 0})
+    assert len({slot for *_, slot in plan}) == len({row[:2] for row in plan}) == 207
+    assert [row[0] for row in plan[-4:]] == ["c"] * 4
 
 
 def test_mix_keeps_every_row(docs, texts):
-    mixed = mixing.mix(docs, block_documents=2, period=10).collect()
+    mixed = mixing.mix(docs, block_documents=2).collect()
     assert sorted(row.doc_id for row in mixed) == sorted(texts)
     assert len({(row.mix_slot, row.mix_place) for row in mixed}) == len(texts)
 

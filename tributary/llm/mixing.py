@@ -6,56 +6,67 @@ by ceil((i + 1) / w).  Each slot takes the released block with the earliest
 deadline.  So at any time, while it lasts, a source is less than one block
 away from its share.
 
-Weights are whole numbers of blocks per period, so the schedule repeats, and
-only one period of it is ever computed.
+The schedule covers the whole input and uses the weights as exact fractions, so
+no rounding adds up.  A slot for which no block is released stays empty.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.tables import read_table
 
 BLOCK_DOCUMENTS = 16
-PERIOD = 1000
+# A source with a smaller share than this follows after all others.
+LEAST_SHARE = 1e-12
+BROADCAST_BLOCKS = 1_000_000
 SMOOTHING = 0.5
 ROWS_PER_BUCKET = 20_000
 
 
-def quotas(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Blocks per period for each source, at least one; they add up to the period."""
-    period = max(period, len(weights))
-    total = sum(weights.values()) or 1
-    exact = {name: weight / total * (period - len(weights)) for name, weight in weights.items()}
-    out = {name: 1 + int(share) for name, share in exact.items()}
-    rest = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name is None, str(name)))
-    for name in rest[: period - sum(out.values())]:
-        out[name] += 1
-    return out
-
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float] | None = None) -> list[tuple[str | None, int, int, int, int]]:
+    """Every block as (source, its block, release, deadline, slot), by slot.
 
-def schedule(blocks: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """One period: (source, its block, release, deadline, slot) by earliest deadline."""
-    period = sum(blocks.values())
-    order = sorted(blocks, key=lambda name: (name is None, str(name)))
-    jobs = sorted((i * period // n, -(-(i + 1) * period // n), rank, i) for rank, name in enumerate(order) for n in [blocks[name]] for i in range(n))
+    ``blocks`` gives each source's number of blocks, and its weight too if
+    there are no ``weights``.
+    """
+    order = sorted((name for name, n in blocks.items() if n), key=lambda name: (name is None, str(name)))
+    exact = {name: Fraction((weights or blocks)[name]) for name in order}
+    least = Fraction(LEAST_SHARE) * sum(exact.values())
+    last = [name for name in order if exact[name] <= max(least, 0)]
+    order = [name for name in order if name not in last]
+    scale = lcm(*(exact[name].denominator for name in order))
+    parts = [int(exact[name] * scale) for name in order]
+    total = sum(parts)
+
+    waiting = [(0, rank, 0) for rank in range(len(order))]
     ready: list[tuple[int, int, int, int]] = []
-    out, at = [], 0
-    for slot in range(period):
-        while at < len(jobs) and jobs[at][0] <= slot:
-            release, deadline, rank, i = jobs[at]
-            heapq.heappush(ready, (deadline, rank, i, release))
-            at += 1
+    out, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, rank, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * total // parts[rank]), rank, i, release))
+            if i + 1 < blocks[order[rank]]:
+                heapq.heappush(waiting, ((i + 1) * total // parts[rank], rank, i + 1))
         deadline, rank, i, release = heapq.heappop(ready)
         out.append((order[rank], i, release, deadline, slot))
+        slot += 1
+    if last:
+        rest = schedule({name: blocks[name] for name in last}, dict.fromkeys(last, 1))
+        out += [(name, i, release + slot, deadline + slot, at + slot) for name, i, release, deadline, at in rest]
     return out
 
 
-def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_column: str = "source", id_column: str = "doc_id", block_documents: int = BLOCK_DOCUMENTS, period: int = PERIOD) -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_column: str = "source", id_column: str = "doc_id", block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """``docs`` with the columns ``mix_slot`` and ``mix_place`` that order the mix.
 
     ``weights`` gives each source's target share; sources it doesn't name
@@ -67,18 +78,18 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sour
     ``mix_block``, ``mix_release`` and ``mix_deadline`` show a block's number
     in its source and its window of slots.  Within a source the order is
     pseudo-random.  Null is a source like any other.  Columns of ``docs`` with
-    these names are replaced.  One row per source is gathered on the driver.
+    these names are replaced.  One row per source is gathered on the driver,
+    which schedules all blocks.
     """
     own = ["mix_slot", "mix_place", "mix_block", "mix_release", "mix_deadline"]
     docs = docs.drop(*own)
     counts = {row[0]: row[1] for row in docs.groupBy(F.col(source_column)).count().collect()}
     least = min((weights or {}).values(), default=0)
     targets = {name: (weights.get(name, least) if weights else n**SMOOTHING) for name, n in counts.items()}
-    blocks = quotas(targets, period) if counts else {}
-    turns = docs.sparkSession.createDataFrame(
-        [(name, i, blocks[name], sum(blocks.values()), release, deadline, slot) for name, i, release, deadline, slot in schedule(blocks)] if counts else [],
-        "mix_source STRING, mix_turn BIGINT, mix_quota BIGINT, mix_period BIGINT, mix_from BIGINT, mix_by BIGINT, mix_at BIGINT",
-    )
+    plan = schedule({name: -(-n // block_documents) for name, n in counts.items()}, targets)
+    kinds = {"turn_source": pa.string(), "turn_block": pa.int64(), "mix_release": pa.int64(), "mix_deadline": pa.int64(), "mix_slot": pa.int64()}
+    columns = zip(*plan, strict=True) if plan else [[]] * len(kinds)
+    turns = docs.sparkSession.createDataFrame(pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds.values(), strict=True)], names=list(kinds)))
 
     # Rank the documents of a source in buckets, so that no task holds a whole source.
     spread = F.xxhash64(F.col(id_column))
@@ -92,13 +103,9 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sour
     rank: Column = F.col("mix_before") + F.col("mix_rank")
     ranked = ranked.withColumn("mix_block", F.floor(rank / block_documents)).withColumn("mix_place", rank % block_documents)
 
-    quota = docs.sparkSession.createDataFrame([(name, n) for name, n in blocks.items()], "quota_source STRING, quota BIGINT")
-    # Both tables have at most one row per slot of a period.
-    ranked = ranked.join(F.broadcast(quota), F.col("mix_source").eqNullSafe(F.col("quota_source")))
-    turns = turns.withColumnRenamed("mix_source", "turn_source")
-    timed = ranked.join(F.broadcast(turns), F.col("mix_source").eqNullSafe(F.col("turn_source")) & (F.col("mix_block") % F.col("quota") == F.col("mix_turn")))
-    round_start = F.floor(F.col("mix_block") / F.col("quota")) * F.col("mix_period")
-    timed = timed.withColumns({"mix_slot": round_start + F.col("mix_at"), "mix_release": round_start + F.col("mix_from"), "mix_deadline": round_start + F.col("mix_by")})
+    if len(plan) <= BROADCAST_BLOCKS:
+        turns = F.broadcast(turns)
+    timed = ranked.join(turns, F.col("mix_source").eqNullSafe(F.col("turn_source")) & (F.col("mix_block") == F.col("turn_block")))
     return timed.select(*[F.col(f"`{name}`") for name in docs.columns], *own)
 
 
