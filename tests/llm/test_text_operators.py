@@ -246,11 +246,49 @@ def test_one_of_similar_lines_stays(spark):
 
 def test_passages_are_found_with_their_places(docs, texts):
     found = {(row.doc_id, row.source_id): row for row in passages.repeated_passages(docs).collect()}
-    assert set(found) == {(2, 1), (3, 1), (4, 1), (7, 6)} or set(found) == {(2, 1), (4, 1), (7, 6)}
+    assert set(found) == {(2, 1), (3, 1), (4, 1), (7, 6)}
     row = found[7, 6]
     assert WORD.findall(texts[7][row.start : row.end]) == WORD.findall(texts[6][row.source_start : row.source_end]) == made_up_words(5, 60)
 
 
+def shared_words(spark, documents):
+    """The places and words of all passages, by document and source, for lists of words."""
+    rows = [(i, " ".join(words)) for i, words in documents.items()]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    return sorted((row.doc_id, row.source_id, len(WORD.findall(dict(rows)[row.doc_id][: row.start])), row.words) for row in found)
+
+
+def test_passages_with_other_text_between_are_reported_each(spark):
+    one, two = made_up_words(20, 60), made_up_words(21, 60)
+    documents = {1: one + made_up_words(22, 100) + two, 2: one + made_up_words(23, 100) + two}
+    assert shared_words(spark, documents) == [(2, 1, 0, 60), (2, 1, 160, 60)]
+
+
+def test_a_passage_is_found_whose_parts_stand_in_earlier_documents(spark):
+    documents = {}
+    for k in range(0, 100, 10):
+        passage = made_up_words(30 + k, 60)
+        documents |= {k + 1: passage[:30] + made_up_words(31 + k, 50), k + 2: made_up_words(32 + k, 50) + passage[30:]}
+        documents |= {k + 3: made_up_words(33 + k, 20) + passage, k + 4: passage + made_up_words(34 + k, 20)}
+    assert shared_words(spark, documents) == [(k + 4, k + 3, 0, 60) for k in range(0, 100, 10)]
+
+
+def test_passages_with_every_tenth_word_changed_are_found(spark):
+    documents = {}
+    for k in range(0, 100, 2):
+        documents[k] = made_up_words(200 + k, 60)
+        documents[k + 1] = [f"new{k}x{i}" if i % 10 == 9 else word for i, word in enumerate(documents[k])]
+    assert [row[:2] for row in shared_words(spark, documents)] == [(k + 1, k) for k in range(0, 100, 2)]
+
+
+def test_passages_side_by_side_are_both_reported(spark):
+    one, two = made_up_words(40, 80), made_up_words(41, 60)
+    # The word before the second passage in the source also ends the first one.
+    documents = {1: one + made_up_words(42, 300) + one[-1:] + two, 2: one + two}
+    first, second = shared_words(spark, documents)
+    assert first[2] == 0 and second[2] == first[3] and first[3] + second[3] == 140
+
+
 def test_short_texts_are_one_shingle():
     words, rows = word_hashes(pa.array(["A b", "a  B", "", None, "a b c d e f"]))
     found, offsets = shingles(words, rows, 5)

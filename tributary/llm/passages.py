@@ -1,10 +1,12 @@
 """Passages that repeat across documents, also with small edits.
 
-Runs of eight words, thinned to the least hash in each window, are the seeds.
-Each seed of a document is matched with its first occurrence in the corpus.
-Matches with one other document are chained in order: a Fenwick tree finds the
-best earlier match, at a cost for the words skipped in between.  The words of
-the two texts are then aligned along each chain.
+Runs of six words, thinned to the least hash in each window, are the seeds.
+Each seed of a document, and each run of four seeds, is matched with its own
+first occurrence in the corpus, so a passage is found even if its parts stand
+in earlier documents.  Matches with one other document are chained in order: a
+Fenwick tree finds the best earlier match, at a cost for the words skipped in
+between.  The words of the two texts are then aligned along each chain and
+beyond its ends, and the chain is split into the parts that are similar enough.
 """
 
 from __future__ import annotations
@@ -13,18 +15,26 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.hashing import shingles, signed, word_hashes
+from tributary.llm.hashing import run_hashes, shingles, signed, text_bytes, word_spans
 from tributary.llm.tables import map_texts, read_table, saved
 
-SEED_WORDS = 8
-# Two texts that share 19 words in a row share a seed.
-WINDOW = 12
+SEED_WORDS = 6
+# Two texts that share 13 words in a row share a seed; with 40 they share a run of seeds.
+WINDOW = 8
+SEED_RUN = 4
 SKIP_COST = 0.1
 MIN_WORDS = 40
 MIN_SIMILARITY = 0.8
+# An alignment looks this many words ahead for equal ones, and ends when it has
+# skipped so many more than its equal words make up for.
+LOOK_AHEAD = 8
+MAX_DROP = 10
+# Pairs with up to this many matches are first compared near the matches only.
+FEW_MATCHES = 3
+NEARBY = 500
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -94,30 +104,120 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def common_words(a: list[str], b: list[str]) -> int:
-    """The length of the longest common subsequence of two short word lists."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        before = 0
-        for j, y in enumerate(b, 1):
-            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
-    return row[-1]
-
-
-def aligned(a: list[str], b: list[str], chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Start and end of the passage in both word lists, and its equal words."""
-    (i, j), equal = chain[0], 0
-    start_a, start_b = i, j
-    while start_a and start_b and a[start_a - 1] == b[start_b - 1]:
-        start_a, start_b = start_a - 1, start_b - 1
-    equal = i - start_a
-    for x, y in [*chain[1:], (None, None)]:
-        while (x is None or i < x and j < y) and i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j, equal = i + 1, j + 1, equal + 1
-        if x is not None and (i < x or j < y):
-            equal += common_words(a[i:x], b[j:y])
-            i, j = max(i, x), max(j, y)
-    return start_a, i, start_b, j, equal
+def next_equal(a: list[str], i: int, b: list[str], j: int) -> tuple[int, int] | None:
+    """The nearest places after i and j from which the words are equal again."""
+    for far in range(1, LOOK_AHEAD + 1):
+        if i + far < len(a) and j + far < len(b) and a[i + far] == b[j + far]:
+            return i + far, j + far
+        for near in range(far):
+            for x, y in ((i + far, j + near), (i + near, j + far)):
+                if a[x : x + 2] == b[y : y + 2] and x + 1 < len(a) and y + 1 < len(b):
+                    return x, y
+    return None
+
+
+def grow(a: list[str], i: int, b: list[str], j: int, end_a: int | None = None, end_b: int | None = None) -> list[tuple[int, int, int]]:
+    """Runs of equal words (place in a, place in b, length) from i and j on.
+
+    They end before ``end_a`` and ``end_b``, or where the texts part.
+    """
+    end_a, end_b = len(a) if end_a is None else end_a, len(b) if end_b is None else end_b
+    runs, drop = [], 0.0
+    while i < end_a and j < end_b:
+        x, y = i, j
+        while i < end_a and j < end_b and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        if i > x:
+            runs.append((x, y, i - x))
+            drop = max(0.0, drop - (i - x) * (1 / MIN_SIMILARITY - 1))
+        found = next_equal(a, i, b, j) if i < end_a and j < end_b else None
+        if found is None:
+            break
+        drop += max(found[0] - i, found[1] - j)
+        if drop > MAX_DROP:
+            break
+        i, j = found
+    return runs
+
+
+def grow_back(a: list[str], i: int, b: list[str], j: int, start_a: int = 0, start_b: int = 0) -> list[tuple[int, int, int]]:
+    """The same before i and j, in ascending order, and not before the starts."""
+    reach = 64
+    while True:
+        x, y = a[max(i - reach, start_a) : i][::-1], b[max(j - reach, start_b) : j][::-1]
+        runs = grow(x, 0, y, 0)
+        at_edge = runs and (runs[-1][0] + runs[-1][2] + 2 * MAX_DROP > len(x) or runs[-1][1] + runs[-1][2] + 2 * MAX_DROP > len(y))
+        if reach >= max(i - start_a, j - start_b) or not at_edge:
+            return [(i - x - n, j - y - n, n) for x, y, n in reversed(runs)]
+        reach *= 4
+
+
+def aligned(a: list[str], b: list[str], chain: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Runs of equal words along a chain and beyond its ends, in ascending order."""
+    runs = grow_back(a, chain[0][0], b, chain[0][1])
+    i, j = chain[0]
+    for x, y in [*chain[1:], (len(a), len(b))]:
+        if x < i or y < j:
+            continue  # within a run that is already there
+        found = grow(a, i, b, j, x, y)
+        end_a, end_b = (found[-1][0] + found[-1][2], found[-1][1] + found[-1][2]) if found else (i, j)
+        if x < len(a) and y < len(b) and end_a < x and end_b < y:
+            found += grow_back(a, x, b, y, end_a, end_b)
+        for run in found:
+            if runs and (runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]) == run[:2]:
+                run = (*runs[-1][:2], runs.pop()[2] + run[2])
+            runs.append(run)
+        i, j = x, y
+    return runs
+
+
+def similar_parts(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """The longest parts of an alignment that meet the limits, without overlap.
+
+    Each is (start, end, start there, end there, equal words).  Runs at an end
+    that lower the similarity are left out, if enough words remain.
+    """
+    out, waiting = [], [runs]
+    while waiting:
+        runs = waiting.pop()
+        if sum(n for *_, n in runs) < MIN_WORDS:
+            continue
+        a, b, n = np.array(runs).T
+        equal = np.concatenate([[0], np.cumsum(n)])
+        best, first, last = 0, 0, 0
+        for i in range(len(runs)):
+            if equal[-1] - equal[i] <= max(best, MIN_WORDS - 1):
+                break
+            count = equal[i + 1 :] - equal[i]
+            fits = np.flatnonzero((count >= MIN_WORDS) & (count >= MIN_SIMILARITY * np.maximum((a + n)[i:] - a[i], (b + n)[i:] - b[i])))
+            if len(fits) and count[fits[-1]] > best:
+                best, first, last = count[fits[-1]], i, i + fits[-1]
+        if not best:
+            continue
+        waiting += [runs[:first], runs[last + 1 :]]
+        # What each run and the words skipped before it add to the similarity.
+        gaps = np.maximum(a[first + 1 : last + 1] - (a + n)[first:last], b[first + 1 : last + 1] - (b + n)[first:last])
+        for ends in (True, False):
+            lengths, skipped = (n[first : last + 1][::-1], gaps[::-1]) if ends else (n[first : last + 1], gaps)
+            gain = np.cumsum((1 - MIN_SIMILARITY) * lengths[:-1] - MIN_SIMILARITY * skipped)
+            left = lengths.sum() - np.cumsum(lengths[:-1])
+            gain = np.where(left >= MIN_WORDS, gain, 0)
+            if len(gain) and gain.min() < 0:
+                cut = int(gain.argmin()) + 1
+                first, last = (first, last - cut) if ends else (first + cut, last)
+                gaps = gaps[: len(gaps) - cut] if ends else gaps[cut:]
+        out.append((int(a[first]), int(a[last] + n[last]), int(b[first]), int(b[last] + n[last]), int(n[first : last + 1].sum())))
+    return out
+
+
+def without(runs: list[tuple[int, int, int]], reported: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
+    """What is left of an alignment beside the passages reported already."""
+    parts = [runs]
+    for start, end in reported:
+        before = [[(a, b, min(n, start - a)) for a, b, n in part if a < start] for part in parts]
+        after = [[(max(a, end), b + max(end - a, 0), n - max(end - a, 0)) for a, b, n in part if a + n > end] for part in parts]
+        parts = [part for part in before + after if part]
+    return parts
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -138,20 +238,51 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def find_seeds(part: pa.RecordBatch) -> pa.RecordBatch:
-        words, rows = word_hashes(part.column(1))
-        found, offsets = shingles(words, rows, SEED_WORDS)
+        data, text_starts = text_bytes(part.column(1))
+        starts, ends, rows = word_spans(data, text_starts)
+        found, offsets = shingles(run_hashes(data, starts, ends, True), rows, SEED_WORDS)
         at = thinned(found, WINDOW)
         row = np.searchsorted(offsets, at, side="right") - 1
-        return pa.RecordBatch.from_arrays([pa.array(signed(found[at])), part.column(0).take(pa.array(row)), pa.array((at - offsets[row]).astype(np.int32))], ["seed", "id", "place"])
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        place = characters[starts[at - offsets[row] + rows[row]]] - characters[text_starts[row]]
+        # Runs of seeds begin at every seed but the last ones of a text.
+        longer = np.flatnonzero(row[SEED_RUN - 1 :] == row[: len(row) - SEED_RUN + 1]) if len(row) >= SEED_RUN else np.zeros(0, np.int64)
+        run = shingles(found[at], np.array([0, len(at)]), SEED_RUN)[0][longer]
+        row, place = np.concatenate([row, row[longer]]), np.concatenate([place, place[longer]])
+        return pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate([found[at], run]))), part.column(0).take(pa.array(row)), pa.array(place.astype(np.int32))], ["seed", "id", "place"])
 
     seeds = map_texts(texts, find_seeds, f"seed BIGINT, id {kind}, place INT")
     first = F.first(F.struct("id", "place")).over(Window.partitionBy("seed").orderBy("id", "place"))
     matches = seeds.withColumn("first", first).where("id != first.id")
-    # A document has one match per seed, so these lists are no longer than its text.
-    pairs = matches.groupBy("id", F.col("first.id").alias("source_id")).agg(F.collect_list(F.struct("place", F.col("first.place").alias("there"))).alias("matches"))
-    pairs = saved(pairs.where(F.size("matches") > 1), "seed_matches")
+    # A document has up to two matches per seed, so these lists are no longer than its text.
+    pairs = matches.groupBy("id", F.col("first.id").alias("source_id")).agg(F.collect_set(F.struct("place", F.col("first.place").alias("there"))).alias("matches"))
+    pairs = saved(pairs, "seed_matches")
 
     here, there = (texts.dropDuplicates(["id"]).select(F.col("id").alias(key), F.col("text").alias(name)) for key, name in (("id", "text"), ("source_id", "source_text")))
+
+    def nearby(text: str, place: str) -> Column:
+        start = F.greatest(F.col(place) - NEARBY, F.lit(0))
+        return F.struct((F.col(place) - start).alias("place"), F.substring(F.col(text), start + 1, F.lit(2 * NEARBY)).alias("text"))
+
+    def promising(part: pa.RecordBatch) -> pa.RecordBatch:
+        """The pairs whose alignment is long enough or leaves the text nearby."""
+        kept = []
+        for i, (x, y) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
+            equal, at_edge = 0, False
+            for ahead in (True, False):
+                a, b = (WORD.findall((z["text"][z["place"] :] if ahead else z["text"][: z["place"]]).lower())[:: 1 if ahead else -1] for z in (x, y))
+                runs = grow(a, 0, b, 0)
+                equal += sum(n for *_, n in runs)
+                at_edge |= bool(runs) and (runs[-1][0] + runs[-1][2] + MAX_DROP >= len(a) or runs[-1][1] + runs[-1][2] + MAX_DROP >= len(b))
+            if equal >= MIN_WORDS or at_edge:
+                kept.append(i)
+        return part.take(pa.array(kept, pa.int64())).select([0, 1])
+
+    few = pairs.where(F.size("matches") <= FEW_MATCHES).select("id", "source_id", F.explode("matches").alias("match")).select("id", "source_id", "match.*")
+    few = few.join(there, "source_id").select("id", "source_id", "place", nearby("source_text", "there").alias("b"))
+    few = few.join(here, "id").select("id", "source_id", nearby("text", "place").alias("a"), "b")
+    chosen = map_texts(few, promising, f"id {kind}, source_id {kind}").distinct()
+    pairs = pairs.where(F.size("matches") > FEW_MATCHES).union(pairs.join(chosen, ["id", "source_id"]).select(pairs.columns))
     both = pairs.join(there, "source_id").join(here, "id").select("id", "source_id", "matches", "source_text", "text")
 
     def align(part: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -161,16 +292,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 continue
             spans, source_spans = ([m.span() for m in WORD.finditer(x)] for x in (text, source))
             a, b = ([x[s:e].lower() for s, e in own] for x, own in ((text, spans), (source, source_spans)))
+            places, source_places = ({start: k for k, (start, _) in enumerate(own)} for own in (spans, source_spans))
             reported: list[tuple[int, int]] = []
-            for chain in chains([(x["place"], x["there"]) for x in found if x["place"] < len(a) and x["there"] < len(b)]):
-                start, end, source_start, source_end, equal = aligned(a, b, chain)
-                share = equal / max(end - start, source_end - source_start, 1)
-                # A chain left beside a better one may grow into the same passage.
-                apart = all(end <= x or y <= start for x, y in reported)
-                if apart and equal >= MIN_WORDS and share >= MIN_SIMILARITY:
-                    reported.append((start, end))
-                    rows.append((spans[start][0], spans[end - 1][1], source_spans[source_start][0], source_spans[source_end - 1][1], equal, share))
-                    ids.append(i)
+            covered: set[tuple[int, int]] = set()
+            for chain in chains([(places[x["place"]], source_places[x["there"]]) for x in found if x["place"] in places and x["there"] in source_places]):
+                if all((x - y, x // MIN_WORDS) in covered for x, y in chain):
+                    continue  # an earlier alignment grew over all of it
+                runs = aligned(a, b, chain)
+                covered.update((x - y, k) for x, y, n in runs for k in range(x // MIN_WORDS, (x + n - 1) // MIN_WORDS + 1))
+                for part_runs in without(runs, reported):
+                    for start, end, source_start, source_end, equal in similar_parts(part_runs):
+                        reported.append((start, end))
+                        rows.append((spans[start][0], spans[end - 1][1], source_spans[source_start][0], source_spans[source_end - 1][1], equal, equal / max(end - start, source_end - source_start)))
+                        ids.append(i)
         if not rows:
             return None
         numbers = [pa.array(x, pa.int64()) for x in list(zip(*rows, strict=True))[:5]]
