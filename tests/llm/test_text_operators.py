@@ -244,6 +244,12 @@ def test_one_of_similar_lines_stays(spark):
     assert found == {1: (f"first\n{line}", 0), 2: ("something quite different from the other lines of text", 1), 3: ("end", 1), 4: (None, 0)}
 
 
+def test_exact_repeats_of_short_lines_go(spark):
+    rows = [(1, "Contents\n\nété\n  "), (2, "Contents\n\ncontents\n  \nété"), (3, "Contents")]
+    found = {row.doc_id: (row.text, row.n_removed_lines) for row in line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\ncontents\n  ", 2), 3: ("", 1)}
+
+
 def test_passages_are_found_with_their_places(docs, texts):
     found = {(row.doc_id, row.source_id): row for row in passages.repeated_passages(docs).collect()}
     assert set(found) == {(2, 1), (3, 1), (4, 1), (7, 6)}

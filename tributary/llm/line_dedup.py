@@ -3,7 +3,8 @@
 A line's character shingles give a MinHash signature, whose bands name the
 buckets that the line enters.  Lines that meet in a bucket are compared
 exactly.  Links between similar lines form components, and of each component
-one line stays: the first, by document id and position.
+one line stays: the first, by document id and position.  Short lines are too
+short to be similar, so only exact repeats of them go.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.hashing import mix, run_hashes, signed, text_bytes
+from tributary.llm.hashing import IS_SPACE, mix, run_hashes, signed, text_bytes
 from tributary.llm.ngram_join import count_bins, crowded, join_regions, node_bins
 from tributary.llm.tables import in_slices, map_arrow, map_texts, read_table, saved
 
@@ -23,8 +24,8 @@ SHINGLE = 8
 PERCENT = 80
 # Lines of this similarity miss all buckets once in 560 times.
 BANDS, ROWS = 12, 4
-# Shorter lines, such as headings and closing brackets, repeat for good reasons.
-MIN_BYTES = 20
+# Shorter lines have too few shingles to compare; only equal ones count as repeats.
+MIN_CHARACTERS = 20
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEN_AT_ONCE = 1_000_000
 
@@ -59,15 +60,16 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return table
 
 
-def _long_lines(part: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, starts, ends, rows, positions and keys of the lines long enough to compare."""
+def _lines(part: pa.RecordBatch, column: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, starts, ends, rows, positions and keys of the lines with text and at least so many characters."""
     data, offsets = text_bytes(part.column(column))
     starts, ends, rows = line_spans(data, offsets)
     position = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    long = ends - starts >= MIN_BYTES
-    starts, ends = starts[long], ends[long]
+    characters, filled = (np.concatenate([[0], np.cumsum(x)]) for x in ((data & 0xC0) != 0x80, ~IS_SPACE[data]))
+    chosen = (characters[ends] - characters[starts] >= least) & (filled[ends] > filled[starts])
+    starts, ends = starts[chosen], ends[chosen]
     keys = signed(run_hashes(data, starts, ends, False))
-    return data, starts, ends, rows[long], position[long], keys
+    return data, starts, ends, rows[chosen], position[chosen], keys
 
 
 def similar_lines(texts: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in in_slices(batches, 0, 1_000_000):
-            data, starts, ends, _, _, keys = _long_lines(part, 0)
+            data, starts, ends, _, _, keys = _lines(part, 0, MIN_CHARACTERS)
             fresh = []
             for i, key in enumerate(keys.tolist()):
                 if key not in seen:  # a frequent line enters its buckets once per task
@@ -101,7 +103,7 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     needed = texts.sparkSession.sparkContext.broadcast(count_bins(used, lambda part: node_bins(part.column(0).to_numpy())) > 0)
 
     def collect_lines(part: pa.RecordBatch) -> pa.RecordBatch:
-        data, starts, ends, _, _, keys = _long_lines(part, 0)
+        data, starts, ends, _, _, keys = _lines(part, 0, MIN_CHARACTERS)
         own = np.flatnonzero(needed.value[node_bins(keys)])
         own = own[np.unique(keys[own], return_index=True)[1]]
         found = [data[starts[i] : ends[i]].tobytes() for i in own]
@@ -128,7 +130,8 @@ def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """``docs`` without the lines that repeat or nearly repeat an earlier one.
 
     The first line of each component stays, by document id and position.
-    Lines of less than 20 bytes always stay.  ``n_removed_lines`` is added; a
+    Of lines with less than 20 characters only exact repeats go, and blank lines
+    always stay.  ``n_removed_lines`` is added; a
     document whose lines all go has an empty text.  A null text stays null.
     Rows with equal ids, or with null ids, count as one document.
     """
@@ -138,7 +141,7 @@ def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     groups = similar_lines(texts.select("text"))
 
     def locate(part: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, _, rows, position, keys = _long_lines(part, 1)
+        _, _, _, rows, position, keys = _lines(part, 1, 1)
         return pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(position), pa.array(keys)], ["id", "position", "node"])
 
     found = saved(map_texts(texts, locate, f"id {kind}, position BIGINT, node BIGINT"), "line_places")
