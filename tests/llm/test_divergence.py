@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.llm import divergence
 from tributary.llm.divergence import SOURCE_DIVERGENCE_SQL, audit_sources
 
 ROWS = [
@@ -22,11 +23,12 @@ def expected(rows):
     return sorted(con.execute(SOURCE_DIVERGENCE_SQL).fetchall())
 
 
-@pytest.mark.parametrize("terms_at_once", [1_000_000, 3])
-def test_small_rows_equal_sql(spark, terms_at_once):
+@pytest.mark.parametrize("pairs_at_once", [1_000_000, 3])
+def test_small_rows_equal_sql(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(divergence, "PAIRS_AT_ONCE", pairs_at_once)
     docs = spark.createDataFrame(ROWS, "doc_id BIGINT, text STRING, lang STRING, source STRING")
-    docs = docs.withColumn("slice", F.lit("x")).withColumn("terms", F.lit(0))
-    got = audit_sources(docs, terms_at_once=terms_at_once)
+    docs = docs.withColumn("id", F.lit("x")).withColumn("terms", F.lit(0))
+    got = audit_sources(docs)
     assert sorted(map(tuple, got.collect())) == expected(ROWS)
 
 

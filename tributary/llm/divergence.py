@@ -1,34 +1,31 @@
 """How far the sources of a language differ in the words they use.
 
-A ``CountVectorizer`` turns each document into an exact sparse vector of term
-counts; it keeps every term that enough documents of the language hold.
-Vectors are summed by source.  Pairs of sources are then compared on the terms
-that they hold; all other terms have one value per pair and are only counted.
-
-The vectorizer holds its vocabulary on the driver.  So the terms are dealt
-into slices by hash, as many as keep a slice's vocabulary within a bound, and
-each slice has a vectorizer of its own.
+Each document becomes an exact sparse vector of term counts, as a count
+vectorizer makes it: with every term that enough documents of the language
+hold, however many these are.  The vocabulary is a table, so nothing has to
+hold it whole.  Vectors are summed by source.  Pairs of sources are then
+compared on the terms that they hold; all other terms have one value per pair
+and are only counted.
 """
 
 from __future__ import annotations
 
-from zlib import crc32
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import map_texts, read_table, saved
+from tributary.llm.hashing import run_hashes, text_bytes, word_spans
+from tributary.llm.tables import map_arrow, map_texts, read_table, saved
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
-# Distinct terms that one vectorizer may meet.
-TERMS_AT_ONCE = 1_000_000
 SHARES = 1_000_000_000
-# Terms are runs of ASCII letters and characters beyond ASCII.
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-TO_TERMS = bytes(b if b >= 0x80 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+PAIRS_AT_ONCE = 1_000_000
+# Terms are runs of ASCII letters and characters beyond ASCII; all else is space.
+TERM_BYTES = np.array([b if b >= 0x80 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], dtype=np.uint8)
 
 # The same audit over a table ``documents``, with every term of every pair written out.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -67,58 +64,40 @@ SELECT * FROM ranked WHERE part = 'pair' OR rank <= 200
 """
 
 
-def deal_terms(docs: DataFrame, slices: int) -> DataFrame:
-    """The terms of each document of ``docs`` (``lang``, ``source``, ``text``), one row per slice.
+def runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The pieces ``data[start:end]`` as strings."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
 
-    A term stands behind its language and a line break, which no term holds.
-    """
-
-    def deal(part: pa.RecordBatch) -> pa.RecordBatch:
-        found: list[tuple[int, str, str, list[bytes]]] = []
-        texts = part.column(2).cast(pa.binary())
-        for lang, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts.to_pylist(), strict=True):
-            own: list[list[bytes]] = [[] for _ in range(slices)]
-            prefix = lang.encode() + b"\n"
-            for term in text.translate(TO_TERMS).split():
-                own[crc32(term) % slices].append(prefix + term)
-            found += [(i, lang, source, terms) for i, terms in enumerate(own) if terms]
-        columns = list(zip(*found, strict=True)) or [[]] * 4
-        terms = pa.array(columns[3], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
-        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string()), terms], ["slice", "lang", "source", "terms"])
-
-    return map_texts(docs, deal, "slice INT, lang STRING, source STRING, terms ARRAY<STRING>")
 
+def count_terms(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Sums of the document vectors of some rows (``lang``, ``source``, ``text``) by source.
 
-def count_terms(docs: DataFrame, min_documents: int, terms_at_once: int) -> tuple[DataFrame, DataFrame]:
-    """How often each source uses each kept term, and the kept terms.
-
-    The counts have ``slice`` and ``index`` in place of the term, and
-    ``lang``, ``source`` and ``n``; the terms have ``slice``, ``index``,
-    ``lang`` and ``term``.
+    ``n`` counts a term's occurrences and ``documents`` the vectors that hold it.
     """
-    spark = docs.sparkSession
-    words = docs.select("lang", F.explode(F.split("text", NO_TERM)).alias("term"))
-    distinct = words.agg(F.approx_count_distinct(F.xxhash64("lang", "term"))).first()[0]
-    slices = distinct // terms_at_once + 1
-    # Sorted by slice, so that reading one slice skips the pages of the others.
-    dealt = saved(deal_terms(docs, slices).sortWithinPartitions("slice"), "terms")
-    # One more term in enough documents: a vectorizer can't be fitted without any.
-    marker = spark.createDataFrame([([""],)] * min_documents, "terms ARRAY<STRING>")
-    counts, kept = [], []
-    for i in range(slices):
-        own = dealt.where(F.col("slice") == i)
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1).fit(own.select("terms").union(marker))
-        vector = F.unwrap_udt("vector")
-        held = model.transform(own).select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))))
-        sums = held.groupBy("lang", "source", "index").agg(F.sum(F.col("n").cast("long")).alias("n"))
-        counts.append(saved(sums.select(F.lit(i).alias("slice"), "index", "lang", "source", "n"), "term_counts"))
-        names = [name.rpartition("\n") for name in model.vocabulary]
-        table = pa.table({"index": pa.array(range(len(names)), pa.int32()), "lang": pa.array([x[0] for x in names], pa.string()), "term": pa.array([x[2] for x in names], pa.string())})
-        kept.append(saved(spark.createDataFrame(table).where("term != ''").select(F.lit(i).alias("slice"), "index", "lang", "term"), "kept_terms"))
-    for parts in (counts, kept):
-        while len(parts) > 1:
-            parts.append(parts.pop(0).union(parts.pop(0)))
-    return counts[0], kept[0]
+    codes: dict[tuple[str, str], int] = {}
+    group = np.array([codes.setdefault(own, len(codes)) for own in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)])
+    data, offsets = text_bytes(part.column(2))
+    data = TERM_BYTES[data]
+    starts, ends, by_row = word_spans(data, offsets)
+    hashes = run_hashes(data, starts, ends, False)
+    row = np.repeat(np.arange(part.num_rows), np.diff(by_row))
+    order = np.argsort(hashes, kind="stable")
+    order = order[np.argsort(group[row[order]], kind="stable")]
+    hashes, row = hashes[order], row[order]
+    # Sorted by source, term and document: a vector's entry begins where one of them changes.
+    new_term = np.ones(len(order), dtype=bool)
+    new_term[1:] = (hashes[1:] != hashes[:-1]) | (group[row[1:]] != group[row[:-1]])
+    new_entry = new_term.copy()
+    new_entry[1:] |= row[1:] != row[:-1]
+    first = np.flatnonzero(new_term)
+    n = np.diff(np.append(first, len(order)))
+    documents = np.add.reduceat(new_entry, first, dtype=np.int64) if len(first) else n
+    langs, sources = (pa.array([own[i] for own in codes], pa.string()).take(pa.array(group[row[first]])) for i in (0, 1))
+    terms = runs(data, starts[order[first]], ends[order[first]])
+    return pa.RecordBatch.from_arrays([langs, sources, terms, pa.array(n), pa.array(documents)], ["lang", "source", "term", "n", "documents"])
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -131,31 +110,63 @@ def gap(p: str, q: str) -> str:
     return f"((({p}) - ({q})) * (({p}) - ({q})) div ({q}))"
 
 
-def compare_sources(groups: DataFrame, counts: DataFrame) -> DataFrame:
-    """The gap of every two sources of a language, over all its terms.
+def compare_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the terms that two sources share add to the gap between them.
+
+    Each row lists the sources that hold a term, with its share ``p`` and the
+    share ``none`` of a term that the source doesn't hold.
+    """
 
-    ``groups`` has ``lang``, ``source``, ``terms`` and ``none``, the share of a
-    term that the source never uses.  ``counts`` has ``slice``, ``index``,
-    ``lang``, ``source``, ``p`` and ``none``.
+    def apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) * (p - q) // q
+
+    for batch in batches:
+        lists = batch.column(0)
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+        source, p, none = (x.to_numpy() for x in lists.flatten().flatten())
+        own, code = np.unique(source, return_inverse=True)
+        partners = np.repeat(sizes, sizes).astype(np.int64)
+        begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ends = np.cumsum(partners)
+        start = 0
+        while start < len(p):
+            done = ends[start] - partners[start]
+            end = max(int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")), start + 1)
+            part = partners[start:end]
+            a = np.repeat(np.arange(start, end), part)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(part) - part - begins[start:end], part)
+            a, b = a[a != b], b[a != b]
+            values = apart(p[a], p[b]) - apart(p[a], none[b]) - apart(none[a], p[b]) + apart(none[a], none[b])
+            pairs, place = np.unique(code[a] * len(own) + code[b], return_inverse=True)
+            sums = np.zeros(len(pairs), dtype=np.int64)
+            np.add.at(sums, place, values)
+            columns = own[pairs // len(own)], own[pairs % len(own)], sums
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "value"])
+            start = end
+
+
+def compare_sources(groups: DataFrame, held: DataFrame) -> DataFrame:
+    """The gap of every two sources of a language, over all its terms: ``a``, ``b`` and ``value``.
+
+    ``groups`` has ``lang``, ``id``, ``terms`` and ``none``, the share of a
+    term that the source doesn't hold.  ``held`` has ``term_id``, ``lang``,
+    ``id``, ``p`` and ``none``.
     """
-    a, b = (groups.select("lang", F.col("source").alias(name), F.col("none").alias(f"{name}_none"), "terms") for name in ("source", "item"))
-    unused = gap("source_none", "item_none")
-    pairs = a.join(b.drop("terms"), "lang").where("source != item")
-    parts = [pairs.select("lang", "source", "item", F.expr(f"terms * {unused}").alias("value"))]
-    # A term that only one of the two uses: its gap depends on its share alone.
-    shares = counts.groupBy("lang", "source", "none", "p").agg(F.count("*").alias("times"))
-    for own, other, found in (("source", "item", gap("p", "item_none")), ("item", "source", gap("source_none", "p"))):
-        held = shares.select("lang", F.col("source").alias(own), F.col("none").alias(f"{own}_none"), "p", "times")
-        rest = groups.select("lang", F.col("source").alias(other), F.col("none").alias(f"{other}_none"))
-        parts.append(held.join(rest, "lang").where("source != item").select("lang", "source", "item", F.expr(f"times * ({found} - {unused})")))
-    x = counts.select("slice", "index", "lang", "source", F.col("p").alias("source_p"), F.col("none").alias("source_none"))
-    y = counts.select("slice", "index", F.col("source").alias("item"), F.col("p").alias("item_p"), F.col("none").alias("item_none"))
-    both = f"{gap('source_p', 'item_p')} - {gap('source_p', 'item_none')} - {gap('source_none', 'item_p')} + {unused}"
-    parts.append(x.join(y, ["slice", "index"]).where("source != item").select("lang", "source", "item", F.expr(both)))
-    return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-
-
-def audit_sources(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source", min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS, terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
+    a, b = (groups.select("lang", F.col("id").alias(x), F.col("none").alias(f"{x}_none"), "terms") for x in "ab")
+    unheld = gap("a_none", "b_none")
+    parts = [a.join(b.drop("terms"), "lang").where("a != b").select("a", "b", F.expr(f"terms * {unheld}").alias("value"))]
+    # A term that only one of the two holds: its gap depends on its share alone.
+    shares = held.groupBy("lang", "id", "none", "p").agg(F.count("*").alias("times"))
+    for own, other, found in (("a", "b", gap("p", "b_none")), ("b", "a", gap("a_none", "p"))):
+        known = shares.select("lang", F.col("id").alias(own), F.col("none").alias(f"{own}_none"), "p", "times")
+        rest = groups.select("lang", F.col("id").alias(other), F.col("none").alias(f"{other}_none"))
+        parts.append(known.join(rest, "lang").where("a != b").select("a", "b", F.expr(f"times * ({found} - {unheld})")))
+    holders = held.groupBy("term_id").agg(F.collect_list(F.struct("id", "p", "none")).alias("holders"))
+    parts.append(map_arrow(holders.select("holders"), compare_shared, "a BIGINT, b BIGINT, value BIGINT"))
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).groupBy("a", "b").agg(F.sum("value").alias("value"))
+
+
+def audit_sources(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source", min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
     """What sets each source of a language apart, and from which other sources.
 
     Terms are runs of letters and of characters beyond ASCII, with A-Z in
@@ -169,27 +180,26 @@ def audit_sources(docs: DataFrame, text_column: str = "text", lang_column: str =
     where a language has no terms all gaps are 0.  Each row of ``docs`` is a
     document, repeated rows too.  Other columns are ignored.
     """
-    text = [F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for column, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))]
-    texts = docs.select(text)
-    counts, kept = count_terms(texts, min_documents, terms_at_once)
-    terms = kept.groupBy("lang").agg(F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = texts.select("lang", "source").distinct().join(terms, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0, ["terms", "total"])
-    groups = saved(groups.withColumn("none", share("0", "total", "terms")), "sources")
-    shares = saved(counts.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms")), "term_shares")
-    pairs = compare_sources(groups, shares)
-
-    whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
-    used = counts.groupBy("slice", "index").agg(F.sum("n").alias("n")).join(kept, ["slice", "index"]).join(whole, "lang")
-    typical = used.select("slice", "index", F.col("term").alias("item"), share("n", "total", "terms").alias("q"))
-    more = shares.join(typical, ["slice", "index"]).where("p > q").select("lang", "source", "item", F.expr(gap("p", "q")).alias("value"))
+    named = [F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for column, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))]
+    texts = docs.select(named)
+    counted = map_texts(texts, count_terms, "lang STRING, source STRING, term STRING, n BIGINT, documents BIGINT")
+    sums = counted.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    terms = sums.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("held"))
+    kept = saved(terms.where(F.col("documents") >= min_documents).select(F.monotonically_increasing_id().alias("term_id"), "lang", "term", "lang_n", "held"), "kept_terms")
+
+    held = kept.select("term_id", "lang", "term", "lang_n", F.inline("held"))
+    totals = held.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    whole = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    groups = texts.select("lang", "source").distinct().join(whole, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0, ["terms", "lang_total", "total"])
+    groups = saved(groups.select(F.monotonically_increasing_id().alias("id"), "*", share("0", "total", "terms").alias("none")), "sources")
+    shares = held.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms")).withColumn("q", share("lang_n", "lang_total", "terms"))
+    shares = saved(shares.select("term_id", "lang", "source", "id", "none", "term", "p", "q"), "term_shares")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = [
-        pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank")),
-        more.select("lang", "source", F.lit("term").alias("part"), "item", "value", F.row_number().over(order).alias("rank")).where(F.col("rank") <= top_terms),
-    ]
-    return ranked[0].union(ranked[1])
+    a, b = groups.select("lang", "source", F.col("id").alias("a")), groups.select(F.col("source").alias("item"), F.col("id").alias("b"))
+    pairs = compare_sources(groups, shares).join(a, "a").join(b, "b").select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
+    more = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(gap("p", "q")).alias("value"))
+    return pairs.union(more.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms))
 
 
 def audit_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
