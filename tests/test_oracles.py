@@ -7,11 +7,11 @@ import decimal
 import duckdb
 import pytest
 
-from tributary.plans import events, monitoring, orders, profiles, replicas, routes, users
+from tributary.plans import events, monitoring, orders, profiles, replicas, routes, streams, timelines, users, visits
 
 TABLES = [
     "event_messages", "user_messages", "envelopes", "order_messages", "profile_messages", "user_dim",
-    "layout_rules", "route_rules", "user_changes", "index_docs",
+    "layout_rules", "route_rules", "user_changes", "index_docs", "seed_rows", "site_visits",
 ]
 
 CASES = {
@@ -41,6 +41,12 @@ CASES = {
     "late_events": (monitoring.late_events, monitoring.LATE_EVENTS_SQL),
     "user_snapshot": (replicas.user_table_snapshot, replicas.LATEST_USER_ROW_SQL),
     "user_changes": (replicas.follow_user_changes, replicas.USER_CHANGE_ROWS_SQL),
+    "user_history": (timelines.user_history, timelines.USER_HISTORY_SQL),
+    "wide_orders": (timelines.wide_orders, timelines.WIDE_ORDERS_SQL),
+    "wide_orders_stream": (streams.enrich_orders_as_of, timelines.WIDE_ORDERS_SQL),
+    "order_totals": (streams.order_totals_daily, orders.ORDER_TOTALS_SQL),
+    "seeded_rows": (streams.seed_table, streams.SEEDED_ROWS_SQL),
+    "loaded_visits": (visits.load_site_visits, visits.LOADED_VISITS_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),
 }
 

@@ -39,3 +39,17 @@ def max_before(df: DataFrame, order: str, value: str, out: str, partitions: int
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(within)))
         .drop("_part", "_carry")
     )
+
+
+def number_rows(df: DataFrame, order: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out``: how many rows come before each by ``order``, which must be unique."""
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(partitions or spark.sparkContext.defaultParallelism, order)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+    starts, total = [], 0
+    for part, count in ranged.groupBy("_part").count().orderBy("_part").collect():
+        starts.append((part, total))
+        total += count
+    earlier = spark.createDataFrame(starts, "_part INT, _start BIGINT")
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1
+    return ranged.join(F.broadcast(earlier), "_part").withColumn(out, place).drop("_part", "_start")

@@ -99,3 +99,12 @@ FROM d WHERE j IS NOT NULL
 SKIPPED_ORDERS_SQL = ORDER_FIELDS_SQL + """
 SELECT seq, value, reason FROM d WHERE reason IS NOT NULL
 """
+
+ORDER_TOTALS_SQL = ORDER_FIELDS_SQL + """, latest AS (
+  SELECT * FROM d WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY seq DESC) = 1
+)
+SELECT partition_day, orderStatus, count(*) AS orders,
+       coalesce(sum(orderMoney) FILTER (orderMoney > 0), 0) AS money_in,
+       coalesce(sum(orderMoney) FILTER (orderMoney < 0), 0) AS money_out
+FROM latest GROUP BY ALL
+"""

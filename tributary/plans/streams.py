@@ -33,7 +33,9 @@ from tributary.streaming.jobs import (
     PublishRecords,
     ReplicateChanges,
     RouteTables,
+    SeedTable,
 )
+from tributary.streaming.orders import OrderTotals, WidenOrders
 
 
 def run_enrich_events(
@@ -116,6 +118,13 @@ def route_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_route_tables(spark, tables_dir).routed.read()
 
 
+def replay_rejected_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The values of rejected envelopes that routing by corrected rules repaired."""
+    job = run_route_tables(spark, tables_dir)
+    job.replay_rejected()
+    return job.repaired()
+
+
 def run_ingest_orders(
     spark: SparkSession,
     tables_dir: str,
@@ -147,6 +156,39 @@ def ingest_orders_copy_on_write(spark: SparkSession, tables_dir: str) -> DataFra
     return run_ingest_orders(spark, tables_dir, layout=COPY_ON_WRITE).table.read()
 
 
+def order_totals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and money per day and status, from the streaming totals."""
+    prepare_session(spark)
+    job = OrderTotals(spark, table_path(tables_dir, "order_messages"), new_work_dir(spark, "order_totals"))
+    return job.run_available().read()
+
+
+def enrich_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with its user's values as of the order, from the warehouse table."""
+    prepare_session(spark)
+    job = WidenOrders(
+        spark,
+        table_path(tables_dir, "order_messages"),
+        lambda: read_table(spark, tables_dir, "user_changes"),
+        new_work_dir(spark, "wide_orders"),
+    )
+    return job.run_available().read()
+
+
+SEEDED_ROWS_SQL = """
+SELECT uuid, name, age, ts, partition FROM seed_rows WHERE uuid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY ts DESC NULLS LAST, seq DESC) = 1
+"""
+
+
+def seed_table(spark: SparkSession, tables_dir: str, rows_per_second: int = 50_000) -> DataFrame:
+    """The keyed table seeded with all rows of the row generator, at a set rate."""
+    prepare_session(spark)
+    rows = spark.read.parquet(table_path(tables_dir, "seed_rows"))
+    job = SeedTable(spark, new_work_dir(spark, "seed_table"), rows, rows_per_second=rows_per_second)
+    return job.run_to_end().table.read()
+
+
 def run_ingest_profiles(
     spark: SparkSession,
     tables_dir: str,

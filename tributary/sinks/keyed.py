@@ -119,7 +119,8 @@ class KeyedTable:
             # Batches up to the base are folded into it; the _batch filter
             # prunes their folders from the scan.
             base = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base/upto={upto}")
-            changes = base.unionByName(changes.filter(F.col(BATCH) > F.lit(upto)).drop(BATCH))
+            newer = (F.col(BATCH) > F.lit(upto)) | (F.col(BATCH) < 0)
+            changes = base.unionByName(changes.filter(newer).drop(BATCH))
         stored = changes.select(*self.columns, SEQ)
         return latest_per_key(stored, self.keys, [*self.version, SEQ])
 
@@ -133,7 +134,7 @@ class KeyedTable:
         Returns the last batch folded in."""
         if self.layout != MERGE_ON_READ:
             raise ValueError("only merge-on-read tables are compacted")
-        changes = self._stored()
+        changes = self._stored().filter(F.col(BATCH) >= 0)
         top = changes.agg(F.max(BATCH)).first()[0]
         previous = self.compacted_upto()
         if top is None or top == previous:
@@ -152,6 +153,11 @@ class KeyedTable:
         mark.write.mode("overwrite").parquet(f"{self.path}/base_done/upto={upto}")
         return upto
 
+    def next_repair(self) -> int:
+        """An unused batch id for a write from outside the stream."""
+        used = [int(m.group(1)) for f in self._stored().inputFiles() if (m := re.search(rf"/{BATCH}=(-\d+)/", f))]
+        return min(used, default=0) - 1
+
     def read(self) -> DataFrame:
         """The table as of now: one row per key."""
         return self.read_with_seq().select(*self.columns)
@@ -160,7 +166,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch of rows (visible columns plus ``_seq``).
 
-        Replaying the same batch gives the same table."""
+        Replaying the same batch gives the same table.  Writes from outside
+        the stream of batches, such as repairs, take negative ids."""
         batch = latest_per_key(rows.select(*self.columns, SEQ), self.keys, [*self.version, SEQ])
         if self.layout == MERGE_ON_READ:
             self._append_changes(batch, batch_id)
@@ -284,11 +291,27 @@ class Quarantine:
             f"{self.path}/{BATCH}={int(batch_id)}"
         )
 
-    def read(self) -> DataFrame:
+    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
         try:
-            rows = self.spark.read.schema(self.SCHEMA + ", _batch BIGINT").parquet(self.path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], self.SCHEMA)
-        return rows.select("seq", "value", "reason").dropDuplicates(["seq"])
+            return self.spark.createDataFrame([], schema)
+
+    def read(self) -> DataFrame:
+        """The messages in quarantine, without those that were released."""
+        rows = self._read_or_empty(self.path, self.SCHEMA).select("seq", "value", "reason").dropDuplicates(["seq"])
+        return rows.join(self.released(), "seq", "left_anti") if self.releases() else rows
+
+    def release(self, messages: DataFrame, run: int) -> None:
+        """Take messages (``seq``) out of quarantine; runs count from 1."""
+        messages.distinct().write.mode("overwrite").parquet(f"{self.path}_released/run={int(run)}")
+
+    def releases(self) -> int:
+        """The number of the last release."""
+        files = self._read_or_empty(f"{self.path}_released", "seq BIGINT").inputFiles()
+        return max((int(m.group(1)) for f in files if (m := re.search(r"/run=(\d+)/", f))), default=0)
+
+    def released(self) -> DataFrame:
+        return self._read_or_empty(f"{self.path}_released", "seq BIGINT").select("seq").distinct()

@@ -9,7 +9,7 @@ a table without a key is appended to.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +49,12 @@ def insert_columns(spark: SparkSession, table: str, rows: DataFrame, defaults: M
     others take their defaults."""
     target = spark.table(table).schema
     with_defaults(rows, target, defaults).write.insertInto(table)
+
+
+def insert_named(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
+    """Append rows to a catalog table by an insert that names only these columns.
+
+    The others take the defaults that the table declares.  A NULL given for a
+    named column stays NULL."""
+    names = ", ".join(f"`{name}`" for name in columns)
+    rows.sparkSession.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {{rows}}", rows=rows)

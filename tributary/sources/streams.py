@@ -9,6 +9,7 @@ query checkpoint, so a restarted job neither repeats nor skips input.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +30,22 @@ def _file_stream(spark: SparkSession, path: str, schema: str, max_files: int | N
 
 def topic_stream(
     spark: SparkSession,
-    path: str,
+    topic: str | Mapping[str, str],
     *,
     after_seq: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Messages ``(seq, value)`` of a topic stored as Parquet, as a stream.
-
-    ``after_seq`` keeps only messages that arrived after a start position
-    (see :func:`latest_position`)."""
-    stream = _file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+    """Messages ``(seq, value)`` of a topic, as a stream.
+
+    ``topic`` is a folder of Parquet files or the options of a broker topic:
+    the servers, the topic, where to start (``startingOffsets``) and how much
+    a batch takes (``maxOffsetsPerTrigger``).  ``format`` among them names
+    another source than ``kafka``.  ``after_seq`` keeps only messages that
+    arrived after a start position (see :func:`latest_position`)."""
+    if isinstance(topic, Mapping):
+        options = dict(topic)
+        return broker_stream(spark, options, options.pop("format", "kafka"))
+    stream = _file_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger)
     if after_seq is not None:
         stream = stream.filter(F.col("seq") > F.lit(after_seq))
     return stream

@@ -19,12 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tributary.functions import stamp
+from tributary.operators.arrival import number_rows
 from tributary.operators.batches import bounded_batches
 from tributary.operators.decode import accepted, decode_events, decode_orders, decode_profiles, once_per_seq, rejected
 from tributary.operators.layouts import normalize_layouts, usable_layouts, validate_layout_rules
 from tributary.operators.lookup import ENRICHED_COLUMNS, dedupe_dimension, enrich_latest
 from tributary.operators.routing import (
     collect_rules,
+    corrected_rules,
+    reroute_envelopes,
     route_envelopes,
     routed_rows,
     target_fields,
@@ -125,12 +128,14 @@ class StreamJob:
 
 
 class TopicToKeyedTable(StreamJob):
-    """Decode a topic, set rejects aside and upsert the rest into a keyed table."""
+    """Decode a topic, set rejects aside and upsert the rest into a keyed table.
+
+    ``topic_path`` is a folder of messages or the options of a broker topic."""
 
     def __init__(
         self,
         spark: SparkSession,
-        topic_path: str,
+        topic_path: str | Mapping[str, str],
         work_dir: str,
         *,
         start_at_latest: bool = False,
@@ -162,6 +167,9 @@ class TopicToKeyedTable(StreamJob):
 
     def source(self) -> DataFrame:
         after = None
+        if isinstance(self.topic_path, Mapping):
+            start = {"startingOffsets": "latest"} if self.start_at_latest else {"startingOffsets": "earliest"}
+            return topic_stream(self.spark, start | dict(self.topic_path))
         if self.start_at_latest:
             after = latest_position(self.spark, self.topic_path, self.work)
         return topic_stream(
@@ -199,7 +207,7 @@ class EnrichEvents(TopicToKeyedTable):
     def __init__(
         self,
         spark: SparkSession,
-        topic_path: str,
+        topic_path: str | Mapping[str, str],
         users: Callable[[], DataFrame],
         work_dir: str,
         *,
@@ -237,7 +245,7 @@ class NormalizeUsers(TopicToKeyedTable):
     def __init__(
         self,
         spark: SparkSession,
-        topic_path: str,
+        topic_path: str | Mapping[str, str],
         rules: Callable[[], DataFrame],
         work_dir: str,
         *,
@@ -326,7 +334,7 @@ class RouteTables(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic_path: str,
+        topic_path: str | Mapping[str, str],
         rules: Callable[[], DataFrame],
         work_dir: str,
         *,
@@ -369,22 +377,44 @@ class RouteTables(StreamJob):
         routed = route_envelopes(spread(batch), rules).persist()
         try:
             self.quarantine.write(rejected(routed), batch_id)
-            self.routed.upsert(routed_rows(routed).withColumn(SEQ, F.col("seq")), batch_id)
-            given = {r[0] for r in accepted(routed).select("targetTable").distinct().collect()}
-            for table in (t for t in target_tables(rules, writable=True) if t in given):
-                rows = typed_target(routed, rules, table)
-                for name, value in self.defaults.get(table, {}).items():
-                    if name in rows.columns:
-                        rows = rows.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(rows.schema[name].dataType)))
-                target = self.target(table, rules)
-                target.upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
-                if self.target_writer is not None:
-                    # An external warehouse append: repeated deliveries within
-                    # the batch are dropped; a replayed batch appends again.
-                    self.target_writer(table, once_per_seq(rows))
+            self._write_targets(routed, rules, batch_id)
+        finally:
+            routed.unpersist()
+
+    def _write_targets(self, routed: DataFrame, rules: list[dict], batch_id: int) -> None:
+        self.routed.upsert(routed_rows(routed).withColumn(SEQ, F.col("seq")), batch_id)
+        given = {r[0] for r in accepted(routed).select("targetTable").distinct().collect()}
+        for table in (t for t in target_tables(rules, writable=True) if t in given):
+            rows = typed_target(routed, rules, table)
+            for name, value in self.defaults.get(table, {}).items():
+                if name in rows.columns:
+                    rows = rows.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(rows.schema[name].dataType)))
+            target = self.target(table, rules)
+            target.upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
+            if self.target_writer is not None:
+                # An external warehouse append: repeated deliveries within
+                # the batch are dropped; a replayed batch appends again.
+                self.target_writer(table, once_per_seq(rows))
+
+    def replay_rejected(self) -> None:
+        """Route the envelopes in quarantine again, by corrected rules.
+
+        Repaired ones are added to the targets first and then leave the
+        quarantine.  After a stop in between, the next run adds the same rows
+        in the same place.  Run it while no batch is being routed."""
+        rules = self._rules_source()
+        run = self.quarantine.releases() + 1
+        routed = reroute_envelopes(self.quarantine.read(), collect_rules(rules)).persist()
+        try:
+            self._write_targets(routed, corrected_rules(collect_rules(rules)), -run)
+            self.quarantine.release(accepted(routed).select("seq"), run)
         finally:
             routed.unpersist()
 
+    def repaired(self) -> DataFrame:
+        """The routed values of all envelopes that a replay repaired."""
+        return self.routed.read().join(self.quarantine.released(), "seq", "left_semi")
+
 
 class ReplicateChanges(StreamJob):
     """Follow a keyed user table's change log into a replica keyed by user.
@@ -513,7 +543,7 @@ class DrainTopic(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic_path: str,
+        topic_path: str | Mapping[str, str],
         work_dir: str,
         *,
         max_messages: int = 100,
@@ -611,18 +641,46 @@ class PublishRecords(StreamJob):
 class SeedTable(StreamJob):
     """Generated rows at a set rate into a keyed table.
 
-    With no declared key the table is keyed by ``uuid`` with version ``ts``
-    and no partition column; ``partition`` is plain data."""
+    ``rows`` holds the rows, numbered by ``seq``; without it random ones are
+    made.  The table is keyed by ``uuid`` with version ``ts`` and no partition
+    column; ``partition`` is plain data.  A batch takes the rows of one
+    trigger interval, so the rate also holds after a stop."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, *, rows_per_second: int = 1, seed: int = 42) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, rows: DataFrame | None = None, *, rows_per_second: int = 1, seed: int = 42) -> None:
         super().__init__(spark, work_dir)
         self.rows_per_second = rows_per_second
         self.seed = seed
         self.table = KeyedTable(spark, f"{self.work}/table", SEED_SCHEMA, ["uuid"], ["ts"], None)
+        self.taken = 0
+        self.rows = None
+        if rows is not None:
+            path = f"{self.work}/rows/run={self.run_id}"
+            number_rows(rows, "seq", "place").write.parquet(path)
+            self.rows = spark.read.parquet(path)
 
     def source(self) -> DataFrame:
-        return generated_stream(self.spark, self.rows_per_second, seed=self.seed)
+        if self.rows is None:
+            return generated_stream(self.spark, self.rows_per_second, seed=self.seed)
+        size = self.rows_per_second * self.trigger_seconds
+        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", size).load()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(SEQ, F.unix_micros(F.col("ts").cast("timestamp")))
-        self.table.upsert(rows, batch_id)
+        if self.rows is None:
+            self.table.upsert(batch.withColumn(SEQ, F.unix_micros(F.col("ts").cast("timestamp"))), batch_id)
+            return
+        first, last = batch.agg(F.min("value"), F.max("value")).first()
+        if first is not None:
+            rows = self.rows.where(F.col("place").between(first, last) & F.col("uuid").isNotNull())
+            self.table.upsert(rows.withColumn(SEQ, F.col("seq")), batch_id)
+            self.taken = last + 1
+
+    def run_to_end(self) -> "SeedTable":
+        """Take all rows of the table at the set rate, then stop."""
+        total = self.rows.count()
+        query = self.start()
+        while query.isActive and self.taken < total:
+            query.awaitTermination(0.2)
+        query.stop()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming job failed: {query.exception()}")
+        return self
