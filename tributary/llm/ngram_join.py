@@ -12,7 +12,10 @@ Most copies are near it and so belong to one group.  Where a region still
 spans several groups, documents outside its main group are its next pivots,
 and so on until no pair is left.  Two bounds spare most comparisons: the
 triangle inequality over the distances to the first pivot, and the number of
-shingles that two documents can share from the region's shingle on.
+shingles that two documents can share from the region's shingle on.  A third
+one spares reading the sets of most pairs: each document has a sketch of about
+as many bits as shingles, and two sets differ in at least as many shingles as
+their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -49,6 +52,33 @@ def set_key(own: np.ndarray) -> int:
     return int(signed(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))))[0])
 
 
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """For each remainder of the shingles, one bit: whether it occurs an odd number of times."""
+    bits = 1 << max(len(own) - 1, 63).bit_length()
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches don't rule out that they are similar.
+
+    ``sketches`` has ``node``, ``size`` and ``sketch``.  No similar pair is lost.
+    """
+
+    def as_short_as(x: Column, y: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        folded = F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda low, high: low.bitwiseXOR(high))
+        return F.when(F.size(x) > F.size(y), folded).otherwise(x)
+
+    a, b = (sketches.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    total = F.col("a_size") + F.col("b_size")
+    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    both = pairs.join(a, "a").join(b, "b").where(near)
+    differing = F.zip_with(as_short_as(F.col("a_sketch"), F.col("b_sketch")), as_short_as(F.col("b_sketch"), F.col("a_sketch")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    least = F.aggregate(differing, F.lit(0), lambda sum_, x: sum_ + x)
+    return both.where((100 + percent) * least <= (100 - percent) * total).select("a", "b")
+
+
 def bin_of(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
@@ -166,11 +196,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def summarise(part: pa.RecordBatch) -> pa.RecordBatch:
-        own = [(len(x), set_key(x) if len(x) else None) for x in shingle_sets(part.column(1), words)]
-        sizes, keys = zip(*own, strict=True)
-        return pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "n_shingles", "node"])
+        own = [(len(x), set_key(x), parity_sketch(x)) if len(x) else (0, None, None) for x in shingle_sets(part.column(1), words)]
+        sizes, keys, sketches = zip(*own, strict=True)
+        return pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "sketch"])
 
-    known = saved(map_texts(texts, summarise, f"id {kind}, n_shingles BIGINT, node BIGINT"), "shingle_counts")
+    summaries = saved(map_texts(texts, summarise, f"id {kind}, n_shingles BIGINT, node BIGINT, sketch ARRAY<BIGINT>"), "shingle_counts")
+    known = summaries.select("id", "n_shingles", "node")
     spark = docs.sparkSession
     bins = spark.sparkContext.broadcast(count_bins(texts.select("text"), lambda part: bin_of(shingles(*word_hashes(part.column(0)), words)[0])).astype(np.int32))
 
@@ -189,21 +220,26 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     entered = map_texts(texts.select("text"), enter, "region BIGINT, node BIGINT, place INT, size INT")
     members = saved(crowded(entered), "regions")
-    # Bins of fixed size tell which sets may be needed; the joins on them are exact.
-    used = members.select("node").union(members.select("center.node"))
-    needed = spark.sparkContext.broadcast(count_bins(used, lambda part: node_bins(part.column(0).to_numpy())) > 0)
-
-    def collect_sets(part: pa.RecordBatch) -> pa.RecordBatch | None:
-        own = [(set_key(x), signed(x)) for x in shingle_sets(part.column(0), words) if len(x)]
-        own = [x for x in own if needed.value[node_bins(np.array([x[0]]))[0]]]
-        if not own:
-            return None
-        keys, found = zip(*own, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
-
-    sets = map_texts(texts.select("text"), collect_sets, "node BIGINT, shingles ARRAY<BIGINT>")
-    sets = saved(sets.dropDuplicates(["node"]), "shingle_sets")
-    groups = join_regions(members, lambda pairs: distances(pairs, sets), percent)
+    sketches = summaries.where("node IS NOT NULL").dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("size"), "sketch")
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        chosen = saved(plausible(pairs, sketches, percent), "plausible_pairs")
+        # Bins of fixed size tell which sets may be needed; the joins on them are exact.
+        used = chosen.select("a").union(chosen.select("b"))
+        needed = spark.sparkContext.broadcast(count_bins(used, lambda part: node_bins(part.column(0).to_numpy())) > 0)
+
+        def collect_sets(part: pa.RecordBatch) -> pa.RecordBatch | None:
+            own = [(set_key(x), signed(x)) for x in shingle_sets(part.column(0), words) if len(x)]
+            own = [x for x in own if needed.value[node_bins(np.array([x[0]]))[0]]]
+            if not own:
+                return None
+            keys, found = zip(*own, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+
+        sets = map_texts(texts.select("text"), collect_sets, "node BIGINT, shingles ARRAY<BIGINT>")
+        return distances(chosen, saved(sets.dropDuplicates(["node"]), "shingle_sets"))
+
+    groups = join_regions(members, measure, percent)
 
     named = known.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("lowest"))
