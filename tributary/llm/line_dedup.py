@@ -1,9 +1,10 @@
 """Fuzzy deduplication of lines across documents.
 
 A line's character shingles give a MinHash signature, whose bands name the
-buckets that the line enters.  Lines that meet in a bucket are compared
-exactly.  Links between similar lines form components, and of each component
-one line stays: the first, by document id and position.  Short lines are too
+buckets that the line enters.  In a bucket, each line is compared exactly with
+every other one that no link connects to it yet; sketches of the lines rule out
+most pairs first.  Links between similar lines form components, and of each
+component one line stays: the first, by document id and position.  Short lines are too
 short to be similar, so only exact repeats of them go.
 """
 
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.components import connected
 from tributary.llm.hashing import IS_SPACE, mix, run_hashes, signed, text_bytes
-from tributary.llm.ngram_join import count_bins, crowded, join_regions, node_bins
+from tributary.llm.ngram_join import count_bins, crowded, node_bins
 from tributary.llm.tables import in_slices, map_arrow, map_texts, read_table, saved
 
 SHINGLE = 8
@@ -28,6 +30,9 @@ BANDS, ROWS = 12, 4
 MIN_CHARACTERS = 20
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEN_AT_ONCE = 1_000_000
+SKETCH_BITS = 256
+# Larger buckets are cut into blocks of about so many lines; every two blocks meet in a task.
+BLOCK_LINES = 4096
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,16 +44,21 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[order], ends[np.lexsort((ends, rows))], rows[order]
 
 
+def line_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle of every line, and its line."""
+    counts = np.maximum(ends - starts - SHINGLE + 1, 1)
+    lines = np.repeat(np.arange(len(starts)), counts)
+    first = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - starts, counts)
+    return run_hashes(data, first, np.minimum(first + SHINGLE, ends[lines]), False), lines
+
+
 def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One-permutation MinHash: each shingle's hash picks a slot and competes in it.
 
     A slot without a shingle borrows from the next one that has some.
     """
     slots = BANDS * ROWS
-    counts = np.maximum(ends - starts - SHINGLE + 1, 1)
-    lines = np.repeat(np.arange(len(starts)), counts)
-    first = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - starts, counts)
-    hashes = run_hashes(data, first, np.minimum(first + SHINGLE, ends[lines]), False)
+    hashes, lines = line_shingles(data, starts, ends)
     table = np.full(len(starts) * slots, EMPTY)
     np.minimum.at(table, lines * slots + (hashes % np.uint64(slots)).astype(np.int64), hashes)
     table = table.reshape(len(starts), slots)
@@ -72,6 +82,65 @@ def _lines(part: pa.RecordBatch, column: int, least: int) -> tuple[np.ndarray, n
     return data, starts, ends, rows[chosen], position[chosen], keys
 
 
+def link_bucket(keys: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the similar lines of one bucket, as a forest.
+
+    Two sets differ in at least as many shingles as their sketches do in bits,
+    so no similar pair is ruled out.
+    """
+    sizes = np.array([len(x) for x in sets])
+    group = np.arange(len(keys))
+    for i in range(len(keys) - 1):
+        others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        if not len(others):
+            continue
+        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        for j in others[(100 + PERCENT) * apart <= (100 - PERCENT) * (sizes[others] + sizes[i])].tolist():
+            if group[i] != group[j]:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= PERCENT * (sizes[i] + sizes[j] - shared):
+                    yield keys[i], keys[j]
+                    group[group == group[j]] = group[i]
+
+
+def link_lines(part: pa.RecordBatch) -> pa.RecordBatch:
+    """The links in all buckets of ``part`` (``bucket``, ``node``, ``line``), which is sorted by bucket."""
+    data, offsets = text_bytes(part.column(2))
+    hashes, lines = line_shingles(data, offsets[:-1], offsets[1:])
+    order = np.lexsort((hashes, lines))
+    hashes, lines = hashes[order], lines[order]
+    fresh = np.ones(len(hashes), dtype=bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
+    hashes, lines = hashes[fresh], lines[fresh]
+    odd = np.bincount(lines * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=part.num_rows * SKETCH_BITS) & 1
+    sketches = np.packbits(odd.astype(bool)).view(np.uint64).reshape(part.num_rows, -1)
+    sets = np.split(hashes, np.searchsorted(lines, np.arange(1, part.num_rows)))
+    buckets, nodes = part.column(0).to_numpy(), part.column(1).to_numpy()
+    edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [part.num_rows]]).tolist()
+    links = [link for s, e in zip(edges[:-1], edges[1:], strict=True) if e > s + 1 for link in link_bucket(nodes[s:e], sets[s:e], sketches[s:e])]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows in batches that end where a bucket ends."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        buckets = batch.column(0).to_numpy()
+        last = int(np.searchsorted(buckets, buckets[-1]))
+        if waiting and (last or waiting[-1].column(0)[0].as_py() != buckets[0]):
+            ends = int(np.searchsorted(buckets, waiting[-1].column(0)[0].as_py(), side="right"))
+            yield pa.concat_batches([*waiting, batch.slice(0, ends)])
+            waiting, batch, last = [], batch.slice(ends), last - ends
+        if last > 0:
+            yield batch.slice(0, last)
+        waiting.append(batch.slice(max(last, 0)))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def similar_lines(texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line key that has similar other lines."""
 
@@ -111,19 +180,18 @@ def similar_lines(texts: DataFrame) -> DataFrame:
 
     lines = saved(map_texts(texts, collect_lines, "node BIGINT, line BINARY").groupBy("node").agg(F.first("line").alias("line")), "lines")
 
-    def compare(part: pa.RecordBatch) -> pa.RecordBatch:
-        shared, either = [], []
-        for a, b in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-            x, y = ({line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE + 1, 1))} for line in (a, b))
-            shared.append(len(x & y))
-            either.append(len(x) + len(y) - shared[-1])
-        return pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(shared, pa.int32()), pa.array(either, pa.int32())], ["a", "b", "shared", "either"])
+    entered = members.select("region", "node").union(members.select("region", "center.node")).distinct()
+    large = entered.groupBy("region").count().where(F.col("count") > BLOCK_LINES)
+    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_LINES), F.lit(1))
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = entered.join(large, "region", "left").withColumn("blocks", blocks).select("region", "node", own.alias("own"), other.alias("other"))
+    bucket = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    met = dealt.select(bucket.alias("bucket"), "node").join(lines, "node").select("bucket", "node", "line")
 
-    def measure(pairs: DataFrame) -> DataFrame:
-        x, y = (lines.select(F.col("node").alias(name), F.col("line").alias(f"{name}_line")) for name in ("a", "b"))
-        return map_texts(pairs.join(x, "a").join(y, "b").select("a", "b", "a_line", "b_line"), compare, "a BIGINT, b BIGINT, shared INT, either INT")
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(link_lines, whole_buckets(batches))
 
-    return join_regions(members, measure, PERCENT)
+    return connected(map_arrow(met.repartition("bucket").sortWithinPartitions("bucket"), link, "a BIGINT, b BIGINT"))
 
 
 def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
