@@ -26,7 +26,7 @@ def alike(a, b):
     return 100 * len(x & y) >= 80 * len(x | y)
 
 
-@pytest.mark.parametrize("block", [4096, 10])
+@pytest.mark.parametrize("block", [1024, 10])
 def test_lines_of_a_large_group_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
     rng = random.Random(7)

@@ -1,9 +1,8 @@
 """Fuzzy deduplication of lines across documents.
 
 A line's character shingles give a MinHash signature, whose bands name the
-buckets that the line enters.  In a bucket, each line is compared exactly with
-every other one that no link connects to it yet; sketches of the lines rule out
-most pairs first.  Links between similar lines form components, and of each
+buckets that the line enters.  In a bucket, all lines are compared exactly, and
+only the links that connect similar ones leave the task.  Links between similar lines form components, and of each
 component one line stays: the first, by document id and position.  Short lines are too
 short to be similar, so only exact repeats of them go.
 """
@@ -30,9 +29,9 @@ BANDS, ROWS = 12, 4
 MIN_CHARACTERS = 20
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEN_AT_ONCE = 1_000_000
-SKETCH_BITS = 256
+COLUMNS_AT_ONCE = 8192
 # Larger buckets are cut into blocks of about so many lines; every two blocks meet in a task.
-BLOCK_LINES = 4096
+BLOCK_LINES = 1024
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,42 +81,39 @@ def _lines(part: pa.RecordBatch, column: int, least: int) -> tuple[np.ndarray, n
     return data, starts, ends, rows[chosen], position[chosen], keys
 
 
-def link_bucket(keys: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+def link_bucket(keys: np.ndarray, hashes: np.ndarray, lines: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that connect the similar lines of one bucket, as a forest.
 
-    Two sets differ in at least as many shingles as their sketches do in bits,
-    so no similar pair is ruled out.
+    ``hashes`` are the shingles of the lines numbered ``lines``.  A table of
+    lines by shingles, times itself, counts what every two lines share.
     """
-    sizes = np.array([len(x) for x in sets])
+    found, column = np.unique(hashes, return_inverse=True)
+    shared = np.zeros((len(keys), len(keys)), dtype=np.float32)
+    for start in range(0, len(found), COLUMNS_AT_ONCE):
+        own = (column >= start) & (column < start + COLUMNS_AT_ONCE)
+        held = np.zeros((len(keys), min(COLUMNS_AT_ONCE, len(found) - start)), dtype=np.float32)
+        held[lines[own], column[own] - start] = 1
+        shared += held @ held.T
+    sizes = shared.diagonal()
+    similar = np.float64(100 + PERCENT) * shared >= np.float64(PERCENT) * (sizes[:, None] + sizes)
     group = np.arange(len(keys))
     for i in range(len(keys) - 1):
-        others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
-        if not len(others):
-            continue
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        for j in others[(100 + PERCENT) * apart <= (100 - PERCENT) * (sizes[others] + sizes[i])].tolist():
-            if group[i] != group[j]:
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * shared >= PERCENT * (sizes[i] + sizes[j] - shared):
-                    yield keys[i], keys[j]
-                    group[group == group[j]] = group[i]
+        others = np.flatnonzero(similar[i] & (group != group[i]))
+        for j in others[np.unique(group[others], return_index=True)[1]] if len(others) else ():
+            yield keys[i], keys[j]
+            group[group == group[j]] = group[i]
 
 
 def link_lines(part: pa.RecordBatch) -> pa.RecordBatch:
     """The links in all buckets of ``part`` (``bucket``, ``node``, ``line``), which is sorted by bucket."""
     data, offsets = text_bytes(part.column(2))
     hashes, lines = line_shingles(data, offsets[:-1], offsets[1:])
-    order = np.lexsort((hashes, lines))
-    hashes, lines = hashes[order], lines[order]
-    fresh = np.ones(len(hashes), dtype=bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
-    hashes, lines = hashes[fresh], lines[fresh]
-    odd = np.bincount(lines * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=part.num_rows * SKETCH_BITS) & 1
-    sketches = np.packbits(odd.astype(bool)).view(np.uint64).reshape(part.num_rows, -1)
-    sets = np.split(hashes, np.searchsorted(lines, np.arange(1, part.num_rows)))
     buckets, nodes = part.column(0).to_numpy(), part.column(1).to_numpy()
-    edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [part.num_rows]]).tolist()
-    links = [link for s, e in zip(edges[:-1], edges[1:], strict=True) if e > s + 1 for link in link_bucket(nodes[s:e], sets[s:e], sketches[s:e])]
+    edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [part.num_rows]])
+    links = []
+    for s, e, first, last in zip(edges[:-1], edges[1:], *(np.searchsorted(lines, x) for x in (edges[:-1], edges[1:])), strict=True):
+        if e > s + 1:
+            links += link_bucket(nodes[s:e], hashes[first:last], lines[first:last] - s)
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -181,17 +177,18 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     lines = saved(map_texts(texts, collect_lines, "node BIGINT, line BINARY").groupBy("node").agg(F.first("line").alias("line")), "lines")
 
     entered = members.select("region", "node").union(members.select("region", "center.node")).distinct()
-    large = entered.groupBy("region").count().where(F.col("count") > BLOCK_LINES)
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_LINES), F.lit(1))
+    # Buckets that hold the same lines are one.
+    held = entered.groupBy("region").agg(F.bit_xor(F.xxhash64("node")).alias("lines"), F.ceil(F.count("*") / BLOCK_LINES).alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = entered.join(large, "region", "left").withColumn("blocks", blocks).select("region", "node", own.alias("own"), other.alias("other"))
-    bucket = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = entered.join(held, "region").select("lines", "blocks", "node").distinct().select("lines", "node", own.alias("own"), other.alias("other"))
+    bucket = F.xxhash64("lines", F.least("own", "other"), F.greatest("own", "other"))
     met = dealt.select(bucket.alias("bucket"), "node").join(lines, "node").select("bucket", "node", "line")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(link_lines, whole_buckets(batches))
 
-    return connected(map_arrow(met.repartition("bucket").sortWithinPartitions("bucket"), link, "a BIGINT, b BIGINT"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return connected(map_arrow(met.repartition(parts, "bucket").sortWithinPartitions("bucket"), link, "a BIGINT, b BIGINT"))
 
 
 def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
