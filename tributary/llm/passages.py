@@ -12,6 +12,7 @@ beyond its ends, and the chain is split into the parts that are similar enough.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,16 @@ class BestSoFar:
         return found
 
 
+@lru_cache(maxsize=32)
+def words_of(text: str) -> tuple[list[tuple[int, int]], list[str], dict[int, int]]:
+    """Where the words of a text stand, the words in lower case, and the number of the word at each start.
+
+    The pairs of a document follow each other, so its words are kept for a while.
+    """
+    spans = [m.span() for m in WORD.finditer(text)]
+    return spans, [text[s:e].lower() for s, e in spans], {start: k for k, (start, _) in enumerate(spans)}
+
+
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Split matches (place here, place there) into chains that ascend in both.
 
@@ -290,9 +301,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for i, (found, source, text) in enumerate(zip(*(part.column(k).to_pylist() for k in (2, 3, 4)), strict=True)):
             if text is None or source is None:
                 continue
-            spans, source_spans = ([m.span() for m in WORD.finditer(x)] for x in (text, source))
-            a, b = ([x[s:e].lower() for s, e in own] for x, own in ((text, spans), (source, source_spans)))
-            places, source_places = ({start: k for k, (start, _) in enumerate(own)} for own in (spans, source_spans))
+            (spans, a, places), (source_spans, b, source_places) = words_of(text), words_of(source)
             reported: list[tuple[int, int]] = []
             covered: set[tuple[int, int]] = set()
             for chain in chains([(places[x["place"]], source_places[x["there"]]) for x in found if x["place"] in places and x["there"] in source_places]):
