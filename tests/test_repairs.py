@@ -58,6 +58,16 @@ def test_replay_adds_nothing_when_run_again(spark, work, monkeypatch):
         assert sorted(map(tuple, job.repaired().collect())) == REPAIRED
 
 
+def test_of_a_repeated_key_the_last_value_is_routed_as_spelled(spark):
+    from tributary.operators.routing import route_envelopes, routed_rows
+    from tributary.session import prepare_session
+
+    prepare_session(spark)
+    rule = {"id": "1", "targetTable": "pay", "targetField": "amount", "targetType": "STRING", "sourceField": "amt", "sourceType": "STRING"}
+    messages = spark.createDataFrame([(1, '{"table":"pay","data":{"amt":1.5,"amt":2.50}}')], "seq BIGINT, value STRING")
+    assert [r["value"] for r in routed_rows(route_envelopes(messages, [rule])).collect()] == ["2.50"]
+
+
 @pytest.mark.parametrize("part", ["sf0.001", "odd"])
 def test_reconciled_index_only_holds_newer_and_extra_documents(spark, data_dir, work, part):
     changes = read_table(spark, f"{data_dir}/{part}", "user_changes")
