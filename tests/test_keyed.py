@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +59,50 @@ def test_last_key_leaves_a_day_with_special_characters(spark, work):
         assert as_set(t.read()) == [("a", str(i), day(i), name)]
 
 
+def test_empty_and_missing_days_stay_apart(spark, work):
+    for layout in (COPY_ON_WRITE, MERGE_ON_READ):
+        t = table(spark, f"{work}/{layout}", layout)
+        t.upsert(frame(spark, [("a", "1", day(0), "", 1), ("b", "1", day(0), None, 2), ("c", "1", day(0), "d", 3)]), 0)
+        t.upsert(frame(spark, [("c", "2", day(1), "", 4)]), 1)
+        assert [(r["k"], r["day"]) for r in t.read().sort("k").collect()] == [("a", ""), ("b", None), ("c", "")]
+        t.upsert(frame(spark, [("a", "2", day(1), "d", 5)]), 2)
+        if layout == MERGE_ON_READ:
+            t.compact()
+        assert [(r["k"], r["day"]) for r in t.read().sort("k").collect()] == [("a", "d"), ("b", None), ("c", "")]
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_commit_stopped_halfway_loses_no_rows(spark, work, monkeypatch, partition_by, same_run):
+    def open_table():
+        return KeyedTable(spark, work, SCHEMA, ["k"], ["ts"], partition_by, COPY_ON_WRITE)
+
+    t = open_table()
+    t.upsert(frame(spark, [("a", "1", day(0), "d", 1), ("b", "1", day(0), "d", 2), ("c", "1", day(0), "e", 3)]), 0)
+    batch = frame(spark, [("a", "2", day(1), "d", 4), ("c", "2", day(1), "f", 5)])
+
+    def stop(rows):
+        # The old files are gone and the new ones not there yet.
+        gone = spark.createDataFrame([], "k STRING, v STRING, ts TIMESTAMP_NTZ, _seq BIGINT")
+        gone.write.mode("overwrite").parquet(f"{t.data_path}/day=d" if partition_by else t.data_path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(t, "_write_data", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            t.upsert(batch, 1)
+    assert "b" not in [r["k"] for r in t.read().collect()]
+    expected = [("a", "2", day(1), "d"), ("b", "1", day(0), "d"), ("c", "2", day(1), "f")]
+    resumed = t if same_run else open_table()
+    resumed.upsert(batch, 1)
+    assert as_set(resumed.read()) == expected
+    # A later run doesn't bring the finished commit back.
+    resumed.upsert(frame(spark, [("a", "3", day(2), "f", 6)]), 2)
+    later = open_table()
+    later.upsert(frame(spark, [("b", "3", day(2), "f", 7)]), 3)
+    assert as_set(later.read()) == [("a", "3", day(2), "f"), ("b", "3", day(2), "f"), ("c", "2", day(1), "f")]
+
+
 def test_replaying_a_batch_changes_nothing(spark, work):
     for layout in (COPY_ON_WRITE, MERGE_ON_READ):
         t = table(spark, f"{work}/{layout}", layout)

@@ -10,7 +10,13 @@ between equal versions: the greatest version wins, then the later arrival.
   rows and never duplicated.
 * **Copy-on-write**: the table holds exactly one row per key, laid out in
   partition folders.  A batch rewrites only the partitions its keys enter or
-  leave; a key whose partition value changed leaves its old partition.
+  leave; a key whose partition value changed leaves its old partition.  The
+  new partitions are staged and recorded before they replace the old ones, so
+  a batch that stops in between is finished by the next run.
+
+A partition folder can't be named by an empty text, which Spark stores as NULL.
+A hidden ``_blank`` column tells the two apart when the table is read here;
+the catalog shows both as NULL.
 
 Both layouts reduce rows with an aggregate that combines map-side before the
 shuffle, so a key holding a large share of the rows does not gather in one
@@ -25,13 +31,14 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tributary.operators.latest import latest_per_key
 
 SEQ = "_seq"
+BLANK = "_blank"
 BATCH = "_batch"
 MERGE_ON_READ = "merge_on_read"
 COPY_ON_WRITE = "copy_on_write"
@@ -73,9 +80,12 @@ class KeyedTable:
         self.partition_by = partition_by
         self.layout = layout
         self.stored_schema = StructType([*self.schema.fields, StructField(SEQ, LongType())])
+        self.may_be_blank = partition_by is not None and self.schema[partition_by].dataType == StringType()
         self.run_id = uuid.uuid4().hex
         # Partition values the last copy-on-write commit wrote (None: unknown).
         self.last_partitions: list | None = None
+        # Whether an earlier copy-on-write commit may have stopped halfway.
+        self.unfinished = True
 
     # -- reading ---------------------------------------------------------
     @property
@@ -91,11 +101,30 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema)
 
     def _stored(self) -> DataFrame:
-        """Stored rows with ``_seq``; empty when nothing was written yet."""
-        schema = self.stored_schema
+        """Rows as the files hold them; empty when nothing was written yet."""
+        fields = [*self.stored_schema.fields]
+        if self.may_be_blank:
+            fields.append(StructField(BLANK, BooleanType()))
         if self.layout == MERGE_ON_READ:
-            schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-        return self._read_or_empty(self.data_path, schema)
+            fields.append(StructField(BATCH, LongType()))
+        return self._read_or_empty(self.data_path, StructType(fields))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        """The visible columns and ``_seq`` of stored rows."""
+        return stored.select(*[self._value(name) for name in self.columns], SEQ)
+
+    def _value(self, name: str) -> Column:
+        if name == self.partition_by and self.may_be_blank:
+            return F.when(F.col(BLANK), "").otherwise(F.col(name)).alias(name)
+        return F.col(name)
+
+    def _folder(self) -> Column:
+        """The value that names a row's partition folder."""
+        part = F.col(self.partition_by)
+        return F.nullif(part, F.lit("")).alias(self.partition_by) if self.may_be_blank else part
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BLANK, F.col(self.partition_by).eqNullSafe("")) if self.may_be_blank else rows
 
     def compacted_upto(self) -> int | None:
         """The last batch folded into a compacted base, if any.  Read from the
@@ -112,16 +141,16 @@ class KeyedTable:
     def read_with_seq(self) -> DataFrame:
         """Current rows, one per key, with ``_seq``."""
         if self.layout != MERGE_ON_READ:
-            return self._stored().select(*self.columns, SEQ)
+            return self._visible(self._stored())
         upto = self.compacted_upto()
         changes = self._stored()
+        stored = self._visible(changes)
         if upto is not None:
             # Batches up to the base are folded into it; the _batch filter
             # prunes their folders from the scan.
             base = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base/upto={upto}")
             newer = (F.col(BATCH) > F.lit(upto)) | (F.col(BATCH) < 0)
-            changes = base.unionByName(changes.filter(newer).drop(BATCH))
-        stored = changes.select(*self.columns, SEQ)
+            stored = base.unionByName(self._visible(changes.filter(newer)))
         return latest_per_key(stored, self.keys, [*self.version, SEQ])
 
     def compact(self) -> int | None:
@@ -143,7 +172,7 @@ class KeyedTable:
         fresh = changes.filter(F.col(BATCH) <= F.lit(upto))
         if previous is not None:
             fresh = fresh.filter(F.col(BATCH) > F.lit(previous))
-        merged = fresh.select(*self.columns, SEQ)
+        merged = self._visible(fresh)
         if previous is not None:
             base = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base/upto={previous}")
             merged = base.select(*self.columns, SEQ).unionByName(merged)
@@ -176,7 +205,7 @@ class KeyedTable:
 
     def _append_changes(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.data_path}/{BATCH}={int(batch_id)}"
-        writer = batch.write.mode("overwrite")
+        writer = self._partitioned(batch).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)
@@ -187,51 +216,87 @@ class KeyedTable:
         return f"{self.path}/_staging/run={self.run_id}"
 
     def _rewrite_partitions(self, batch: DataFrame) -> None:
+        if self.unfinished:
+            self._finish_stopped_commit()
         batch = batch.persist()
         try:
-            current = self._stored().select(*self.columns, SEQ)
+            current = self._stored()
             if not current.inputFiles():
                 if self.partition_by is not None:
-                    self.last_partitions = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
+                    self.last_partitions = [r[0] for r in batch.select(self._folder()).distinct().collect()]
                 self._write_data(batch)
                 return
             incoming = batch.select(*self.keys)
-            parts: list = []
+            parts: list = [None]
             if self.partition_by is None:
-                touched = current
+                touched = self._visible(current)
             else:
-                part = self.partition_by
-                old = self._stored_keys(current, incoming).select(part)
-                parts = [r[0] for r in old.union(batch.select(part)).distinct().collect()]
+                old = self._stored_folders(current, incoming)
+                parts = [r[0] for r in old.union(batch.select(self._folder())).distinct().collect()]
                 self.last_partitions = parts
-                touched = current.filter(_in_values(part, parts))
+                touched = self._visible(current.filter(_in_values(self.partition_by, parts)))
             winners = latest_per_key(
                 touched.join(incoming, self.keys, "left_semi").unionByName(batch),
                 self.keys,
                 [*self.version, SEQ],
             )
             rewritten = touched.join(incoming, self.keys, "left_anti").unionByName(winners)
-            # Stage the new partitions first: the write below replaces the
-            # files they are computed from, and a failed task must still be
-            # able to re-read its input.
+            # Stage the new partitions first: the commit replaces the files
+            # they are computed from, and a failed task must still be able to
+            # re-read its input.
             rewritten.write.mode("overwrite").parquet(self.staging_path)
-            staged = self.spark.read.schema(self.stored_schema).parquet(self.staging_path)
-            self._write_data(staged)
-            if self.partition_by is not None:
-                remaining = {r[0] for r in staged.select(self.partition_by).distinct().collect()}
-                emptied = [p for p in parts if p not in remaining]
-                if emptied:
-                    self._empty_partitions(current, emptied)
+            self._record_commit(parts)
+            self.unfinished = True
+            self._replace_partitions(self.staging_path, parts)
+            self._record_commit([])
+            self.unfinished = False
         finally:
             batch.unpersist()
 
-    def _stored_keys(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Stored rows (keys and partition) of the keys a batch brings.
+    def _replace_partitions(self, staging: str, parts: list) -> None:
+        """Put the staged rows in place of the partitions ``parts``.
+
+        Doing it again gives the same table."""
+        staged = self.spark.read.schema(self.stored_schema).parquet(staging)
+        self._write_data(staged)
+        if self.partition_by is not None:
+            remaining = {r[0] for r in staged.select(self._folder()).distinct().collect()}
+            emptied = [p for p in parts if p not in remaining]
+            if emptied:
+                self._empty_partitions(self._stored(), emptied)
+
+    def _record_commit(self, parts: list) -> None:
+        """Note which partitions this run is replacing; none once it is done."""
+        kind = self.schema[self.partition_by].dataType if self.partition_by else StringType()
+        noted = self.spark.createDataFrame([(p,) for p in parts], StructType([StructField("part", kind)]))
+        noted.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/run={self.run_id}")
+
+    def _finish_stopped_commit(self) -> None:
+        """Finish the commit that a stopped run had staged and recorded."""
+        kind = self.schema[self.partition_by].dataType if self.partition_by else StringType()
+        noted = self._read_or_empty(f"{self.path}/_commits", StructType([StructField("part", kind), StructField("run", StringType())]))
+        finished = self._read_or_empty(f"{self.path}/_finished", StructType([StructField("run", StringType())]))
+        stopped: dict[str, list] = {}
+        if noted.inputFiles():
+            for row in noted.join(finished, "run", "left_anti").collect():
+                stopped.setdefault(row["run"], []).append(row["part"])
+        for run, parts in stopped.items():
+            self._replace_partitions(f"{self.path}/_staging/run={run}", parts)
+            if run == self.run_id:
+                self._record_commit([])
+            else:
+                done = self.spark.createDataFrame([(run,)], "run STRING")
+                done.write.mode("overwrite").parquet(f"{self.path}/_finished/by={self.run_id}")
+        self.unfinished = False
+
+    def _stored_folders(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The partitions that hold the keys a batch brings.
 
         A key may sit in any partition, so this reads the key and partition
         columns of the whole table.  Spark broadcasts or shuffles the batch's
         keys by their measured size."""
-        return current.select(*self.keys, self.partition_by).join(incoming, self.keys, "left_semi")
+        held = current.select(*[self._value(key) for key in self.keys], F.col(self.partition_by).alias("_folder"))
+        return held.join(incoming, self.keys, "left_semi").select("_folder")
 
     def _write_data(self, rows: DataFrame) -> None:
         if self.partition_by is None:
@@ -245,7 +310,7 @@ class KeyedTable:
             clustered = rows.repartitionByRange(self.partition_by, *self.keys).sortWithinPartitions(
                 self.partition_by, *self.keys
             )
-            clustered.select(*self.stored_schema.fieldNames()).write.mode("overwrite").option(
+            self._partitioned(clustered.select(*self.stored_schema.fieldNames())).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy(self.partition_by).parquet(self.data_path)
 
