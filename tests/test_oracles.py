@@ -47,6 +47,15 @@ CASES = {
     "order_totals": (streams.order_totals_daily, orders.ORDER_TOTALS_SQL),
     "seeded_rows": (streams.seed_table, streams.SEEDED_ROWS_SQL),
     "loaded_visits": (visits.load_site_visits, visits.LOADED_VISITS_SQL),
+    "people_written": (streams.people_target, routes.ROUTED_PEOPLE_SQL),
+    "payments_written": (streams.payments_target, routes.ROUTED_PAYMENTS_SQL),
+    "devices_written": (streams.devices_target, routes.ROUTED_DEVICES_SQL),
+    "audit_written": (streams.audit_target, routes.ROUTED_AUDIT_SQL),
+    "events_in_quarantine": (streams.rejected_events, events.REJECTED_EVENTS_SQL),
+    "user_messages_in_quarantine": (streams.rejected_user_messages, users.REJECTED_USER_MESSAGES_SQL),
+    "envelopes_in_quarantine": (streams.rejected_envelopes, routes.REJECTED_ENVELOPES_SQL),
+    "orders_in_quarantine": (streams.skipped_orders, orders.SKIPPED_ORDERS_SQL),
+    "profiles_in_quarantine": (streams.skipped_profiles, profiles.SKIPPED_PROFILES_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),
 }
 

@@ -51,12 +51,14 @@ def test_partial_insert_takes_defaults(spark, tmp_path):
         f"CREATE TABLE site_visits (siteid INT, citycode SMALLINT, username STRING, pv BIGINT) "
         f"USING parquet LOCATION '{tmp_path}/site_visits'"
     )
-    # Made-up visit row that omits citycode.
-    row = spark.createDataFrame([(22, "wuyanzu", 3)], "siteid INT, username STRING, pv BIGINT")
-    insert_columns(spark, "site_visits", row)
-    assert [tuple(r) for r in spark.table("site_visits").collect()] == [(22, None, "wuyanzu", 3)]
-    shaped = with_defaults(row, spark.table("site_visits").schema, {"citycode": 7})
-    assert shaped.first()["citycode"] == 7
+    # Made-up visits without a citycode: an empty name, and a count beyond INT.
+    visits = [(1, "", 0), (None, "Ana  ", 2**40)]
+    rows = spark.createDataFrame(visits, "siteid INT, username STRING, pv BIGINT")
+    insert_columns(spark, "site_visits", rows)
+    stored = {(r["siteid"], r["citycode"], r["username"], r["pv"]) for r in spark.table("site_visits").collect()}
+    assert stored == {(site, None, name, views) for site, name, views in visits}
+    shaped = with_defaults(rows, spark.table("site_visits").schema, {"citycode": 7})
+    assert {r["citycode"] for r in shaped.collect()} == {7}
 
 
 def test_publish_replay_does_not_duplicate(spark, data_dir, work):

@@ -244,11 +244,14 @@ QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, comm
 
 def image_records(spark: SparkSession, tables_dir: str, image_folder: str) -> DataFrame:
     """Current user rows with their image file attached, as JSON messages
-    ``userId, value`` ready for publishing (the image as one-line Base64)."""
+    ``userId, value`` ready for publishing (the image as one-line Base64).
+
+    A file is named by its user's id, URL-encoded, so ids may hold any character."""
     from tributary.sources.files import attach_files, read_binary_files
 
     users = current_rows(read_table(spark, tables_dir, "user_changes")).select(*USER_ROW_COLUMNS)
-    with_images = attach_files(users, read_binary_files(spark, image_folder), "userId")
+    named = users.withColumn("file", F.url_encode("userId"))
+    with_images = attach_files(named, read_binary_files(spark, image_folder), "file")
     value = record_to_json(
         *USER_ROW_COLUMNS[:6], format_millis("ts").alias("ts"), "partition_day", "image"
     )

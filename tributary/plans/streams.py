@@ -118,6 +118,51 @@ def route_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_route_tables(spark, tables_dir).routed.read()
 
 
+def people_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The people table as the routing job wrote it."""
+    return run_route_tables(spark, tables_dir).target("people").read()
+
+
+def payments_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments table as the routing job wrote it."""
+    return run_route_tables(spark, tables_dir).target("payments").read()
+
+
+def devices_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The devices table as the routing job wrote it."""
+    return run_route_tables(spark, tables_dir).target("devices").read()
+
+
+def audit_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit table as the routing job wrote it."""
+    return run_route_tables(spark, tables_dir).target("audit").read()
+
+
+def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that event enrichment wrote to its quarantine table."""
+    return run_enrich_events(spark, tables_dir, table_name=None).quarantine.read()
+
+
+def rejected_user_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that layout normalization wrote to its quarantine table."""
+    return run_normalize_users(spark, tables_dir, layout=MERGE_ON_READ, table_name=None).quarantine.read()
+
+
+def rejected_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The envelopes that routing wrote to its quarantine table."""
+    return run_route_tables(spark, tables_dir).quarantine.read()
+
+
+def skipped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that order ingestion wrote to its quarantine table."""
+    return run_ingest_orders(spark, tables_dir).quarantine.read()
+
+
+def skipped_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that profile ingestion wrote to its quarantine table."""
+    return run_ingest_profiles(spark, tables_dir, table_name=None).quarantine.read()
+
+
 def replay_rejected_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The values of rejected envelopes that routing by corrected rules repaired."""
     job = run_route_tables(spark, tables_dir)
@@ -297,7 +342,7 @@ def preview_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         decoded = decode_orders(batch)
         return once_per_seq(sql_over(decoded, "decoded_orders", PREVIEW_ORDERS_SQL))
 
-    job = Preview(spark, lambda: topic_stream(spark, path), new_work_dir(spark, "preview_orders"), transform=shown)
+    job = Preview(spark, lambda: topic_stream(spark, path), new_work_dir(spark, "preview_orders"), transform=shown, console=True)
     job.run_available()
     return job.read("seq BIGINT, " + ORDER_SCHEMA).dropDuplicates(["seq"])
 
@@ -317,6 +362,7 @@ def follow_user_changes(spark: SparkSession, tables_dir: str, after_commit: int
         lambda: change_stream(spark, path, USER_CHANGES_SCHEMA),
         new_work_dir(spark, "follow_user_changes"),
         transform=shown,
+        console=True,
         trigger_seconds=4,
     )
     job.run_available()
@@ -333,18 +379,20 @@ def follow_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = run_ingest_orders(spark, tables_dir)
     changes_schema = (
         "orderId STRING, userId STRING, orderTime STRING, ip STRING, orderMoney DOUBLE, orderStatus INT, "
-        "ts STRING, _seq BIGINT, partition_day STRING, _batch BIGINT"
+        "ts STRING, _seq BIGINT, _blank BOOLEAN, partition_day STRING, _batch BIGINT"
     )
     path = ingest.table.data_path
 
     def shown(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("_batch").alias("commit"), *ORDER_COLUMNS)
+        rows = batch.withColumn("partition_day", F.when(F.col("_blank"), "").otherwise(F.col("partition_day")))
+        return rows.select(F.col("_batch").alias("commit"), *ORDER_COLUMNS)
 
     job = Preview(
         spark,
         lambda: change_stream(spark, path, changes_schema),
         new_work_dir(spark, "follow_order_changes"),
         transform=shown,
+        console=True,
         trigger_seconds=4,
     )
     job.run_available()

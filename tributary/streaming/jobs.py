@@ -488,8 +488,9 @@ class IndexToWarehouse(ReplicateChanges):
 class Preview(StreamJob):
     """Show every row of a stream as it arrives, without merging.
 
-    With ``folder`` each batch is also kept under its batch id (a replayed
-    batch overwrites its own rows); with ``console`` rows are printed."""
+    Each batch is kept in ``folder`` under its batch id (a replayed
+    batch overwrites its own rows); with ``console`` the first rows of each
+    batch are printed."""
 
     def __init__(
         self,
@@ -513,9 +514,10 @@ class Preview(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch)
+        kept = f"{self.folder}/_batch={int(batch_id)}"
+        rows.write.mode("overwrite").parquet(kept)
         if self.console:
-            rows.show(truncate=False)
-        rows.write.mode("overwrite").parquet(f"{self.folder}/_batch={int(batch_id)}")
+            self.spark.read.schema(rows.schema).parquet(kept).show(truncate=False)
 
     def read(self, schema: StructType | str) -> DataFrame:
         schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
