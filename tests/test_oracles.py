@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from tributary.plans import events, monitoring, orders, profiles, replicas, routes, streams, timelines, users, visits
+from tributary.plans import events, monitoring, orders, profiles, replicas, routes, streams, timelines, unified, users, visits
 
 TABLES = [
     "event_messages", "user_messages", "envelopes", "order_messages", "profile_messages", "user_dim",
@@ -56,6 +56,7 @@ CASES = {
     "envelopes_in_quarantine": (streams.rejected_envelopes, routes.REJECTED_ENVELOPES_SQL),
     "orders_in_quarantine": (streams.skipped_orders, orders.SKIPPED_ORDERS_SQL),
     "profiles_in_quarantine": (streams.skipped_profiles, profiles.SKIPPED_PROFILES_SQL),
+    "unified_users": (unified.unify_users, unified.UNIFIED_USERS_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),
 }
 

@@ -40,7 +40,7 @@ def quarantine_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once_per_seq(rejected(decode_profiles(messages)))
 
 
-_PROFILE_FIELDS_SQL = """
+PROFILE_FIELDS_SQL = """
 WITH m AS (
   SELECT DISTINCT seq, value FROM profile_messages
 ), p AS (
@@ -70,12 +70,12 @@ WITH m AS (
 )
 """
 
-LATEST_PROFILE_SQL = _PROFILE_FIELDS_SQL + """
+LATEST_PROFILE_SQL = PROFILE_FIELDS_SQL + """
 SELECT userId, name, createTime, address, age, sex, ts, partition_day
 FROM d WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, seq DESC) = 1
 """
 
-SKIPPED_PROFILES_SQL = _PROFILE_FIELDS_SQL + """
+SKIPPED_PROFILES_SQL = PROFILE_FIELDS_SQL + """
 SELECT seq, value, reason FROM d WHERE reason IS NOT NULL
 """
