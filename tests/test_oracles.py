@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from tributary.plans import events, monitoring, orders, profiles, replicas, routes, streams, timelines, unified, users, visits
+from tributary.plans import events, monitoring, orders, profiles, replicas, routes, sessions, streams, timelines, unified, users, visits
 
 TABLES = [
     "event_messages", "user_messages", "envelopes", "order_messages", "profile_messages", "user_dim",
@@ -57,6 +57,7 @@ CASES = {
     "orders_in_quarantine": (streams.skipped_orders, orders.SKIPPED_ORDERS_SQL),
     "profiles_in_quarantine": (streams.skipped_profiles, profiles.SKIPPED_PROFILES_SQL),
     "unified_users": (unified.unify_users, unified.UNIFIED_USERS_SQL),
+    "user_visits": (sessions.user_sessions, sessions.USER_SESSIONS_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),
 }
 
