@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tributary.llm.components import connected
 from tributary.llm.hashing import IS_SPACE, mix, run_hashes, signed, text_bytes
 from tributary.llm.ngram_join import count_bins, crowded, node_bins
-from tributary.llm.tables import in_slices, map_arrow, map_texts, read_table, saved
+from tributary.llm.tables import in_slices, map_arrow, map_texts, read_table, saved, set_apart
 
 SHINGLE = 8
 PERCENT = 80
@@ -201,6 +201,8 @@ def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Rows with equal ids, or with null ids, count as one document.
     """
     docs = docs.drop("n_removed_lines")
+    given = docs.columns
+    docs, (id_column, text_column) = set_apart(docs, id_column, text_column)
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     groups = similar_lines(texts.select("text"))
@@ -219,7 +221,7 @@ def dedupe_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rest = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("removed", i.cast("long"))), "\n")
     text = F.when(F.col("removed").isNull(), F.col(text_column)).otherwise(rest)
     columns = [text.alias(name) if name == text_column else F.col(f"`{name}`") for name in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).cast("long")).toDF(*given, "n_removed_lines")
 
 
 def dedupe_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read_table
+from tributary.llm.tables import read_table, set_apart
 
 BLOCK_DOCUMENTS = 16
 # A source with a smaller share than this follows after all others.
@@ -83,8 +83,11 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sour
     """
     own = ["mix_slot", "mix_place", "mix_block", "mix_release", "mix_deadline"]
     docs = docs.drop(*own)
-    counts = {row[0]: row[1] for row in docs.groupBy(F.col(source_column)).count().collect()}
-    least = min((weights or {}).values(), default=0)
+    given = docs.columns
+    docs, (source_column, id_column) = set_apart(docs, source_column, id_column)
+    counts = {row[0]: row[1] for row in docs.groupBy(F.col(source_column).cast("string")).count().collect()}
+    weights = {name if name is None else str(name): weight for name, weight in (weights or {}).items()}
+    least = min(weights.values(), default=0)
     targets = {name: (weights.get(name, least) if weights else n**SMOOTHING) for name, n in counts.items()}
     plan = schedule({name: -(-n // block_documents) for name, n in counts.items()}, targets)
     kinds = {"turn_source": pa.string(), "turn_block": pa.int64(), "mix_release": pa.int64(), "mix_deadline": pa.int64(), "mix_slot": pa.int64()}
@@ -106,7 +109,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sour
     if len(plan) <= BROADCAST_BLOCKS:
         turns = F.broadcast(turns)
     timed = ranked.join(turns, F.col("mix_source").eqNullSafe(F.col("turn_source")) & (F.col("mix_block") == F.col("turn_block")))
-    return timed.select(*[F.col(f"`{name}`") for name in docs.columns], *own)
+    return timed.select(*docs.columns, *own).toDF(*given, *own)
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

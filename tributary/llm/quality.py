@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read_table
+from tributary.llm.tables import read_table, set_apart
 
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -114,6 +114,8 @@ def apply_rules(docs: DataFrame, host_column: str = "source", id_column: str = "
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept"]
     docs = docs.drop(*added)
+    given = docs.columns
+    docs, (host_column, id_column, text_column) = set_apart(docs, host_column, id_column, text_column)
     names = [F.col(f"`{name}`") for name in docs.columns]
     common = common_lines(docs, host_column, id_column, text_column)
 
@@ -132,7 +134,7 @@ def apply_rules(docs: DataFrame, host_column: str = "source", id_column: str = "
         F.when(F.col("_lost").isNull(), F.col(text_column)).otherwise(rest).alias("clean_text"),
         failed.alias("base_failed"),
         (~failed & (left >= MIN_SHARE_LEFT * F.col("word_chars"))).alias("kept"),
-    )
+    ).toDF(*given, *added)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

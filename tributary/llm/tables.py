@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def set_apart(frame: DataFrame, *used: str) -> tuple[DataFrame, list[str]]:
+    """``frame`` with its columns renamed by position, and the new names of ``used``.
+
+    So no column of a caller can clash with those that an operator adds.
+    """
+    names = [f"given_{i}" for i in range(len(frame.columns))]
+    return frame.toDF(*names), [names[frame.columns.index(name)] for name in used]
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, of about ``max_bytes`` of text each.
 
