@@ -7,11 +7,11 @@ import decimal
 import duckdb
 import pytest
 
-from tributary.plans import events, monitoring, orders, profiles, replicas, routes, sessions, streams, timelines, unified, users, visits
+from tributary.plans import erasure, events, monitoring, orders, products, profiles, replicas, routes, schemas, sessions, streams, timelines, unified, users, visits
 
 TABLES = [
     "event_messages", "user_messages", "envelopes", "order_messages", "profile_messages", "user_dim",
-    "layout_rules", "route_rules", "user_changes", "index_docs", "seed_rows", "site_visits",
+    "layout_rules", "route_rules", "user_changes", "index_docs", "seed_rows", "site_visits", "erasure_requests",
 ]
 
 CASES = {
@@ -58,6 +58,9 @@ CASES = {
     "profiles_in_quarantine": (streams.skipped_profiles, profiles.SKIPPED_PROFILES_SQL),
     "unified_users": (unified.unify_users, unified.UNIFIED_USERS_SQL),
     "user_visits": (sessions.user_sessions, sessions.USER_SESSIONS_SQL),
+    "users_after_erasure": (erasure.erase_users, erasure.USERS_AFTER_ERASURE_SQL),
+    "related_products": (products.related_products, products.RELATED_PRODUCTS_SQL),
+    "topic_fields": (schemas.topic_schema, schemas.TOPIC_FIELDS_SQL),
     "index_documents": (replicas.table_to_index, replicas.USER_INDEX_DOCUMENTS_SQL),
 }
 

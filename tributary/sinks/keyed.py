@@ -191,7 +191,47 @@ class KeyedTable:
         """The table as of now: one row per key."""
         return self.read_with_seq().select(*self.columns)
 
+    def history(self) -> DataFrame:
+        """Every stored row of a merge-on-read table, replaced ones included, with ``_seq``."""
+        return self._visible(self._stored())
+
     # -- writing ---------------------------------------------------------
+    def load_commits(self, changes: DataFrame, commit: str) -> None:
+        """Fill a new merge-on-read table with a change log, one batch per commit.
+
+        The column ``commit`` numbers the commits and becomes ``_seq``."""
+        rows = changes.select(*self.columns, F.col(commit).alias(SEQ), F.col(commit).alias(BATCH))
+        self._partitioned(rows).repartitionByRange(BATCH, *self.keys).write.partitionBy(BATCH, *filter(None, [self.partition_by])).parquet(self.data_path)
+
+    def erase(self, rows: DataFrame) -> None:
+        """Remove rows from all stored files of a merge-on-read table, its history included.
+
+        ``rows`` names them by the key columns, or by those and ``_seq``.  What
+        stays of the batches concerned is written to a new batch before they
+        are emptied, and a row that is stored twice counts once.  So an
+        erasure that stops halfway loses nothing and can simply run again."""
+        if self.layout != MERGE_ON_READ:
+            raise ValueError("only merge-on-read tables keep a history to erase from")
+        stored = self._stored()
+        left = stored.join(rows, rows.columns, "left_anti")
+        self._fold_again(left)
+        touched = [r[0] for r in stored.join(rows, rows.columns, "left_semi").select(BATCH).distinct().collect()]
+        if touched:
+            self._append_changes(self._visible(left.filter(F.col(BATCH).isin(touched))), self.next_repair())
+        for batch_id in touched:
+            self._append_changes(self.spark.createDataFrame([], self.stored_schema), batch_id)
+
+    def _fold_again(self, changes: DataFrame) -> None:
+        """Make the compacted base anew from ``changes``, and empty older ones."""
+        latest = self.compacted_upto()
+        if latest is None:
+            return
+        folded = self._visible(changes.filter(F.col(BATCH).between(0, latest)))
+        latest_per_key(folded, self.keys, [*self.version, SEQ]).write.mode("overwrite").parquet(f"{self.path}/base/upto={latest}")
+        files = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/base").inputFiles()
+        for upto in {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))} - {latest}:
+            self.spark.createDataFrame([], self.stored_schema).write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch of rows (visible columns plus ``_seq``).
 

@@ -24,6 +24,7 @@ USER_CHANGES_SCHEMA = (
     "createTime STRING, address STRING, age INT, sex INT, ts TIMESTAMP_NTZ, partition_day STRING"
 )
 INDEX_DOCS_SCHEMA = "doc_id STRING, doc STRING"
+ERASURE_REQUESTS_SCHEMA = "request_id BIGINT, userId STRING, requested_at TIMESTAMP_NTZ"
 
 SCHEMAS = {
     "user_dim": USER_DIM_SCHEMA,
@@ -31,6 +32,7 @@ SCHEMAS = {
     "route_rules": ROUTE_RULES_SCHEMA,
     "user_changes": USER_CHANGES_SCHEMA,
     "index_docs": INDEX_DOCS_SCHEMA,
+    "erasure_requests": ERASURE_REQUESTS_SCHEMA,
     "event_messages": MESSAGE_SCHEMA,
     "user_messages": MESSAGE_SCHEMA,
     "envelopes": MESSAGE_SCHEMA,
