@@ -264,6 +264,13 @@ def shared_words(spark, documents):
     return sorted((row.doc_id, row.source_id, len(WORD.findall(dict(rows)[row.doc_id][: row.start])), row.words) for row in found)
 
 
+def test_comparing_few_matches_nearby_first_loses_no_passage(spark, data_dir, monkeypatch):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    found = sorted(map(tuple, passages.repeated_passages(documents).collect()))
+    monkeypatch.setattr(passages, "FEW_MATCHES", 0)
+    assert found and found == sorted(map(tuple, passages.repeated_passages(documents).collect()))
+
+
 def test_passages_with_other_text_between_are_reported_each(spark):
     one, two = made_up_words(20, 60), made_up_words(21, 60)
     documents = {1: one + made_up_words(22, 100) + two, 2: one + made_up_words(23, 100) + two}

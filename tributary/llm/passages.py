@@ -11,7 +11,6 @@ beyond its ends, and the chain is split into the parts that are similar enough.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -34,9 +33,9 @@ MIN_SIMILARITY = 0.8
 LOOK_AHEAD = 8
 MAX_DROP = 10
 # Pairs with up to this many matches are first compared near the matches only.
+# Those that can't have a passage are left out.
 FEW_MATCHES = 3
 NEARBY = 500
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def thinned(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -74,14 +73,27 @@ class BestSoFar:
         return found
 
 
+def split_words(text: str) -> list[bytes]:
+    """The words of a text, with A-Z in lower case: bytes know no other letters and spaces."""
+    return text.encode().lower().split()
+
+
 @lru_cache(maxsize=32)
-def words_of(text: str) -> tuple[list[tuple[int, int]], list[str], dict[int, int]]:
-    """Where the words of a text stand, the words in lower case, and the number of the word at each start.
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The character at which each word of a text starts and ends, and the words.
 
     The pairs of a document follow each other, so its words are kept for a while.
     """
-    spans = [m.span() for m in WORD.finditer(text)]
-    return spans, [text[s:e].lower() for s, e in spans], {start: k for k, (start, _) in enumerate(spans)}
+    data, rows = text_bytes(pa.array([text]))
+    starts, ends, _ = word_spans(data, rows)
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return characters[starts], characters[ends], split_words(text)
+
+
+def word_numbers(starts: np.ndarray, places: list[int]) -> np.ndarray:
+    """Which word starts at each place; -1 where none does."""
+    at = np.searchsorted(starts, places)
+    return np.where(starts[np.minimum(at, len(starts) - 1)] == places, at, -1) if len(starts) else np.full(len(places), -1)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -115,19 +127,21 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def next_equal(a: list[str], i: int, b: list[str], j: int) -> tuple[int, int] | None:
+def next_equal(a: list[bytes], i: int, b: list[bytes], j: int) -> tuple[int, int] | None:
     """The nearest places after i and j from which the words are equal again."""
+    if set(a[i : i + LOOK_AHEAD + 1]).isdisjoint(b[j : j + LOOK_AHEAD + 1]):
+        return None
     for far in range(1, LOOK_AHEAD + 1):
         if i + far < len(a) and j + far < len(b) and a[i + far] == b[j + far]:
             return i + far, j + far
         for near in range(far):
             for x, y in ((i + far, j + near), (i + near, j + far)):
-                if a[x : x + 2] == b[y : y + 2] and x + 1 < len(a) and y + 1 < len(b):
+                if x + 1 < len(a) and y + 1 < len(b) and a[x] == b[y] and a[x + 1] == b[y + 1]:
                     return x, y
     return None
 
 
-def grow(a: list[str], i: int, b: list[str], j: int, end_a: int | None = None, end_b: int | None = None) -> list[tuple[int, int, int]]:
+def grow(a: list[bytes], i: int, b: list[bytes], j: int, end_a: int | None = None, end_b: int | None = None) -> list[tuple[int, int, int]]:
     """Runs of equal words (place in a, place in b, length) from i and j on.
 
     They end before ``end_a`` and ``end_b``, or where the texts part.
@@ -151,7 +165,7 @@ def grow(a: list[str], i: int, b: list[str], j: int, end_a: int | None = None, e
     return runs
 
 
-def grow_back(a: list[str], i: int, b: list[str], j: int, start_a: int = 0, start_b: int = 0) -> list[tuple[int, int, int]]:
+def grow_back(a: list[bytes], i: int, b: list[bytes], j: int, start_a: int = 0, start_b: int = 0) -> list[tuple[int, int, int]]:
     """The same before i and j, in ascending order, and not before the starts."""
     reach = 64
     while True:
@@ -163,7 +177,7 @@ def grow_back(a: list[str], i: int, b: list[str], j: int, start_a: int = 0, star
         reach *= 4
 
 
-def aligned(a: list[str], b: list[str], chain: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def aligned(a: list[bytes], b: list[bytes], chain: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Runs of equal words along a chain and beyond its ends, in ascending order."""
     runs = grow_back(a, chain[0][0], b, chain[0][1])
     i, j = chain[0]
@@ -275,24 +289,31 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         start = F.greatest(F.col(place) - NEARBY, F.lit(0))
         return F.struct((F.col(place) - start).alias("place"), F.substring(F.col(text), start + 1, F.lit(2 * NEARBY)).alias("text"))
 
-    def promising(part: pa.RecordBatch) -> pa.RecordBatch:
-        """The pairs whose alignment is long enough or leaves the text nearby."""
-        kept = []
-        for i, (x, y) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
-            equal, at_edge = 0, False
+    def equal_nearby(part: pa.RecordBatch) -> pa.RecordBatch:
+        """How many words are equal around a match.
+
+        An alignment that may go on beyond the text nearby counts as long enough."""
+        counts = []
+        for x, y in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
+            count = 0
             for ahead in (True, False):
-                a, b = (WORD.findall((z["text"][z["place"] :] if ahead else z["text"][: z["place"]]).lower())[:: 1 if ahead else -1] for z in (x, y))
+                a, b = (split_words(z["text"][z["place"] :] if ahead else z["text"][: z["place"]])[:: 1 if ahead else -1] for z in (x, y))
                 runs = grow(a, 0, b, 0)
-                equal += sum(n for *_, n in runs)
-                at_edge |= bool(runs) and (runs[-1][0] + runs[-1][2] + MAX_DROP >= len(a) or runs[-1][1] + runs[-1][2] + MAX_DROP >= len(b))
-            if equal >= MIN_WORDS or at_edge:
-                kept.append(i)
-        return part.take(pa.array(kept, pa.int64())).select([0, 1])
+                count += sum(n for *_, n in runs)
+                last = runs[-1] if runs else (0, 0, 0)
+                for z, words, end in ((x, a, last[0] + last[2]), (y, b, last[1] + last[2])):
+                    cut = len(z["text"]) == 2 * NEARBY if ahead else z["place"] == NEARBY
+                    if cut and end + MAX_DROP >= len(words):
+                        count = MIN_WORDS
+            counts.append(count)
+        return pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(counts, pa.int64())], ["id", "source_id", "equal"])
 
     few = pairs.where(F.size("matches") <= FEW_MATCHES).select("id", "source_id", F.explode("matches").alias("match")).select("id", "source_id", "match.*")
     few = few.join(there, "source_id").select("id", "source_id", "place", nearby("source_text", "there").alias("b"))
     few = few.join(here, "id").select("id", "source_id", nearby("text", "place").alias("a"), "b")
-    chosen = map_texts(few, promising, f"id {kind}, source_id {kind}").distinct()
+    # No alignment of a pair has more equal words than lie around all its matches.
+    counted = map_texts(few, equal_nearby, f"id {kind}, source_id {kind}, equal BIGINT")
+    chosen = counted.groupBy("id", "source_id").agg(F.sum("equal").alias("equal")).where(F.col("equal") >= MIN_WORDS).select("id", "source_id")
     pairs = pairs.where(F.size("matches") > FEW_MATCHES).union(pairs.join(chosen, ["id", "source_id"]).select(pairs.columns))
     both = pairs.join(there, "source_id").join(here, "id").select("id", "source_id", "matches", "source_text", "text")
 
@@ -301,10 +322,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for i, (found, source, text) in enumerate(zip(*(part.column(k).to_pylist() for k in (2, 3, 4)), strict=True)):
             if text is None or source is None:
                 continue
-            (spans, a, places), (source_spans, b, source_places) = words_of(text), words_of(source)
+            (starts, ends, a), (source_starts, source_ends, b) = words_of(text), words_of(source)
+            numbers = zip(word_numbers(starts, [x["place"] for x in found]).tolist(), word_numbers(source_starts, [x["there"] for x in found]).tolist(), strict=True)
             reported: list[tuple[int, int]] = []
             covered: set[tuple[int, int]] = set()
-            for chain in chains([(places[x["place"]], source_places[x["there"]]) for x in found if x["place"] in places and x["there"] in source_places]):
+            for chain in chains([(x, y) for x, y in numbers if x >= 0 and y >= 0]):
                 if all((x - y, x // MIN_WORDS) in covered for x, y in chain):
                     continue  # an earlier alignment grew over all of it
                 runs = aligned(a, b, chain)
@@ -312,7 +334,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 for part_runs in without(runs, reported):
                     for start, end, source_start, source_end, equal in similar_parts(part_runs):
                         reported.append((start, end))
-                        rows.append((spans[start][0], spans[end - 1][1], source_spans[source_start][0], source_spans[source_end - 1][1], equal, equal / max(end - start, source_end - source_start)))
+                        rows.append((starts[start], ends[end - 1], source_starts[source_start], source_ends[source_end - 1], equal, equal / max(end - start, source_end - source_start)))
                         ids.append(i)
         if not rows:
             return None
