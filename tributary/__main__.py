@@ -76,7 +76,7 @@ def _streaming_jobs(spark: SparkSession, args: argparse.Namespace) -> dict[str,
 
 
 def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from tributary.plans import events, monitoring, orders, profiles, replicas, routes, users
+    from tributary.plans import events, monitoring, orders, products, profiles, replicas, routes, schemas, timelines, unified, users
 
     return {
         "quarantine-events": events.quarantine_events,
@@ -93,6 +93,11 @@ def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "route-rule-sets": routes.route_rule_sets,
         "dedupe-user-dimension": events.dedupe_user_dimension,
         "user-table-snapshot": replicas.user_table_snapshot,
+        "user-history": timelines.user_history,
+        "unify-users": unified.unify_users,
+        "message-outcomes": monitoring.message_outcomes,
+        "related-products": products.related_products,
+        "topic-schema": schemas.topic_schema,
     }
 
 
