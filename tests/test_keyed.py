@@ -165,6 +165,37 @@ def test_bounded_batches_respect_limits(spark, tmp_path_factory, sizes, max_mess
     assert all(a["batch"] <= b["batch"] for a, b in zip(ordered, ordered[1:]))
 
 
+def test_bounded_batches_close_in_time(spark, work):
+    from datetime import datetime, timedelta
+
+    from tributary.operators.batches import bounded_batches
+
+    # Made-up arrivals: seconds after midnight, some unknown.
+    seconds = [None, 0, 0.5, 1.9, 2.1, None, 3, 3.5, 9, None, 9.5, 11.2]
+    rows = [(i, "x", None if s is None else datetime(2024, 1, 1) + timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, "seq BIGINT, value STRING, arrived_at TIMESTAMP_NTZ")
+    got = bounded_batches(df, work, partitions=1).collect()
+    batches = {}
+    for r in got:
+        batches.setdefault(r["batch"], []).append(seconds[r["seq"]])
+    assert len(got) == len(rows) and 4 <= len(batches) < len(rows)
+    for times in batches.values():
+        known = [t for t in times if t is not None]
+        assert not known or max(known) - min(known) <= 2
+
+
+def test_draining_follows_arrival_order_across_files(spark, work):
+    from tributary.plans.streams import drain_messages_bounded
+
+    # Made-up messages: both files hold messages of the whole topic, and all arrived at once.
+    for part in (0, 1):
+        spark.range(part, 600, 2).selectExpr("id AS seq", "'x' AS value").coalesce(1).write.mode("append").parquet(f"{work}/event_messages.parquet")
+    spark.range(600).selectExpr("id AS seq", "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS arrived_at").write.parquet(f"{work}/event_arrivals.parquet")
+    got = sorted(map(tuple, drain_messages_bounded(spark, work).select("seq", "batch").collect()))
+    assert [seq for seq, _ in got] == list(range(600))
+    assert all(a[1] <= b[1] for a, b in zip(got, got[1:])) and all(a[1] < b[1] for a, b in zip(got, got[3:]))
+
+
 def test_compaction_keeps_the_table_and_bounds_reads(spark, work, capsys):
     t = table(spark, work, MERGE_ON_READ)
     t.upsert(frame(spark, [("a", "1", day(0), "2024-01-01", 1), ("b", "1", day(0), "2024-01-01", 2)]), 0)

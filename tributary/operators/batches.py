@@ -1,7 +1,7 @@
 """Numbering messages into bounded batches, in arrival order.
 
 A consumer takes a topic in batches of at most ``max_messages`` messages and
-``max_bytes`` bytes of values.  The numbering is computed as a distributed
+``max_bytes`` bytes of values, which arrived within ``max_seconds``.  The numbering is computed as a distributed
 Spark job:
 
 1. Messages are range-partitioned by ``seq`` and sorted within partitions,
@@ -14,7 +14,8 @@ Spark job:
 
 Within a partition, messages are grouped 100 at a time and each group is cut
 where its running byte count crosses a multiple of half the byte limit, or
-around any message larger than that half.  Every batch therefore holds at
+around any message larger than that half.  A group is also cut where the
+arrival times enter another stretch of ``max_seconds``.  Every batch therefore holds at
 most ``max_messages`` messages and at most ``max_bytes`` bytes (a single
 message larger than the limit forms a batch of its own), and batches follow
 arrival order.
@@ -38,6 +39,7 @@ def _cutter(max_messages: int, max_bytes: int):
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = 0  # position of the next message within the partition
+        last_stretch = -np.inf
         last_group, last_slot, last_big, last_bytes, batch = -1, -1, False, 0, -1
         for frame in frames:
             if frame.empty:
@@ -50,16 +52,19 @@ def _cutter(max_messages: int, max_bytes: int):
             cum_end = cum_end + np.where(group == last_group, last_bytes, 0)
             slot = (cum_end - 1) // half
             big = sizes > half
+            # A message without an arrival time joins the stretch before it.
+            stretch = pd.Series(np.concatenate([[last_stretch], frame["stretch"].to_numpy(np.float64, na_value=np.nan)])).ffill().to_numpy()
             boundary = (
                 (group != np.concatenate([[last_group], group[:-1]]))
                 | (slot != np.concatenate([[last_slot], slot[:-1]]))
                 | big
                 | np.concatenate([[last_big], big[:-1]])
+                | (stretch[1:] != stretch[:-1])
             )
             local = batch + np.cumsum(boundary)
             batch = int(local[-1])
             last_group, last_slot, last_big = int(group[-1]), int(slot[-1]), bool(big[-1])
-            last_bytes = int(cum_end[-1])
+            last_bytes, last_stretch = int(cum_end[-1]), stretch[-1]
             index += len(frame)
             yield pd.DataFrame(
                 {
@@ -79,11 +84,15 @@ def bounded_batches(
     *,
     max_messages: int = 100,
     max_bytes: int = 1 << 20,
+    max_seconds: int = 2,
     partitions: int | None = None,
     first_batch: int = 0,
 ) -> DataFrame:
     """Number distinct messages ``(seq, value)`` into bounded batches.
 
+    With a column ``arrived_at``, the messages of a batch arrived less than
+    ``max_seconds`` apart; a message without a time is free of this limit.
+
     Returns ``seq, value, batch`` with batches numbered from ``first_batch``
     upward in arrival order.  The per-partition pass is kept in a new
     folder under ``staging_path`` (shared storage), so the global numbering
@@ -91,6 +100,12 @@ def bounded_batches(
     """
     spark = messages.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
+    stretch = F.lit(None)
+    if "arrived_at" in messages.columns:
+        # Counted from the clock's fields, so that no time zone shifts them.
+        at = F.col("arrived_at")
+        seconds = F.unix_date(F.to_date(at)).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+        stretch = F.floor(seconds / max_seconds)
     ranged = (
         messages.dropDuplicates(["seq"])
         .repartitionByRange(n, "seq")
@@ -98,6 +113,7 @@ def bounded_batches(
         .withColumn("part", F.spark_partition_id())
         # Byte length of each value, computed in the JVM before the pass.
         .withColumn("size", F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint"))
+        .withColumn("stretch", stretch.cast("bigint"))
     )
     local = ranged.mapInPandas(_cutter(max_messages, max_bytes), LOCAL_SCHEMA)
     staged_path = f"{staging_path.rstrip('/')}/run={uuid.uuid4().hex}"
