@@ -50,6 +50,17 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, work, monkeypatch)
     assert sorted(map(tuple, job.read().collect())) == TOTALS
 
 
+def test_a_folded_batch_that_is_replayed_counts_once(spark, work, monkeypatch):
+    monkeypatch.setattr("tributary.streaming.orders.COMPACT_EVERY", 1)
+    test_a_batch_that_failed_after_writing_counts_once(spark, work, monkeypatch)
+
+
+def test_totals_run_no_python_per_order(spark, work):
+    spark.createDataFrame(ROWS, MESSAGES).write.parquet(f"{work}/topic")
+    plan = OrderTotals(spark, f"{work}/topic", f"{work}/job").source()._jdf.queryExecution().toString()
+    assert "InPandas" not in plan
+
+
 def test_refresh_takes_versions_committed_late(spark, work):
     schema = "commit_seq BIGINT, userId STRING, name STRING, address STRING, age INT, sex INT, ts TIMESTAMP_NTZ"
     # Made-up versions of one user; the second is committed after the order was read.

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.operators.decode import accepted, decode_orders
 from tributary.plans.timelines import WIDE_ORDER_COLUMNS, orders_as_of
 from tributary.sinks.keyed import BATCH, SEQ, KeyedTable
 from tributary.sources.streams import topic_stream
-from tributary.streaming.jobs import IngestOrders, StreamJob
+from tributary.sources.tables import spread
+from tributary.streaming.jobs import COMPACT_EVERY, IngestOrders, StreamJob, compact_when_due
 
-SHARE_SCHEMA = "partition_day STRING, orderStatus INT, orderMoney DOUBLE"
+SHARE = ["partition_day", "orderStatus", "orderMoney"]
+SHARES_SCHEMA = "orderId STRING, partition_day STRING, orderStatus INT, orderMoney DOUBLE"
 WIDE_ORDER_SCHEMA = (
     "orderId STRING, userId STRING, orderTime STRING, orderMoney DOUBLE, orderStatus INT, order_ts TIMESTAMP_NTZ, "
     "user_ts TIMESTAMP_NTZ, name STRING, address STRING, age INT, seq BIGINT"
@@ -27,27 +27,13 @@ TOTALS = ["orders", "money_in", "money_in_beyond", "money_out", "money_out_beyon
 TOTALS_SCHEMA = "partition_day STRING, orderStatus INT, orders BIGINT, " + ", ".join(f"{name} DECIMAL(38, 12), {name}_beyond DOUBLE" for name in ("money_in", "money_out"))
 
 
-def replace_share(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an order's former share out of the totals and put its latest one in."""
-    seen, held = state.get if state.exists else (None, None)
-    seq, share = seen, held
-    for batch in batches:
-        latest = batch.loc[batch["seq"].idxmax()]
-        if seq is None or latest["seq"] > seq:
-            seq, share = int(latest["seq"]), latest["share"]
-    if seq != seen:
-        state.update((seq, share))
-        if share != held:
-            yield pd.DataFrame({"share": [share] if held is None else [share, held], "added": [True] if held is None else [True, False]})
-
-
 class OrderTotals(StreamJob):
     """Orders and money per day and status, current after every batch.
 
-    The query's state holds each order's latest message number and its share
-    of the totals.  An update moves the share from its old group to the new
+    A keyed table holds each order's latest message number and its share of
+    the totals.  An update moves the share from its old group to the new
     one.  Each batch writes what it changes under its own id, and a replayed
-    batch starts from the same state, so it writes the same again.
+    batch starts from the shares before it, so it writes the same again.
 
     ``topic`` is a folder of messages or the options of a broker topic.
     """
@@ -57,16 +43,29 @@ class OrderTotals(StreamJob):
         self.topic = topic
         self.max_files_per_trigger = max_files_per_trigger
         self.folder = f"{self.work}/totals"
+        self.orders = KeyedTable(spark, f"{self.work}/orders", SHARES_SCHEMA, ["orderId"], [])
 
     def source(self) -> DataFrame:
-        orders = accepted(decode_orders(topic_stream(self.spark, self.topic, max_files_per_trigger=self.max_files_per_trigger)))
-        shares = orders.select("orderId", "seq", F.to_json(F.struct("partition_day", "orderStatus", "orderMoney")).alias("share"))
-        return shares.groupBy("orderId").applyInPandasWithState(
-            replace_share, "share STRING, added BOOLEAN", "seq BIGINT, share STRING", "append", GroupStateTimeout.NoTimeout
-        )
+        return topic_stream(self.spark, self.topic, max_files_per_trigger=self.max_files_per_trigger)
+
+    def moved_shares(self, batch_id: int) -> DataFrame:
+        """The shares that a batch's orders bring (``added``) and those that they had before."""
+        share = F.struct(*SHARE)
+        latest = self.orders.batch_rows(batch_id).select("orderId", SEQ, share.alias("share"))
+        before = self.orders.rows_before(batch_id, latest.select("orderId"))
+        both = latest.join(before.select("orderId", F.col(SEQ).alias("seen"), share.alias("held")), "orderId", "left")
+        newer = both.where(f"seen IS NULL OR ({SEQ} > seen AND NOT share <=> held)")
+        brought = F.struct(F.lit(True).alias("added"), "share")
+        taken = F.when(F.col("seen").isNotNull(), F.struct(F.lit(False).alias("added"), F.col("held").alias("share")))
+        return newer.select(F.inline(F.array_compact(F.array(brought, taken)))).select("added", "share.*")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        shares = batch.select("added", F.from_json("share", SHARE_SCHEMA).alias("share")).select("added", "share.*")
+        folded = self.orders.compacted_upto()
+        if folded is not None and batch_id <= folded:
+            return  # a replay of a batch whose totals were written before it was folded
+        orders = accepted(decode_orders(spread(batch)))
+        self.orders.upsert(orders.select("orderId", *SHARE, F.col("seq").alias(SEQ)), batch_id)
+        shares = self.moved_shares(batch_id)
         sign = F.when(F.col("added"), 1).otherwise(-1)
 
         def signed(value: Column) -> Column:
@@ -79,6 +78,7 @@ class OrderTotals(StreamJob):
             sums += [signed(F.when(counts, exact)).alias(name), signed(F.when(counts & exact.isNull(), money)).alias(f"{name}_beyond")]
         changes = shares.groupBy("partition_day", "orderStatus").agg(*sums)
         changes.write.mode("overwrite").parquet(f"{self.folder}/{BATCH}={int(batch_id)}")
+        compact_when_due(self.orders, batch_id, COMPACT_EVERY)
 
     def read(self) -> DataFrame:
         """The totals as of now; a group without orders has no row."""
