@@ -67,6 +67,22 @@ def test_erased_rows_leave_every_file(spark, stores, compacted):
     assert contents(stores) == before
 
 
+def test_an_erasure_writes_no_more_often_for_more_commits(spark, work, monkeypatch):
+    # Made-up users, one per commit.
+    rows = [(i, at(1), f"u{i}", "Ann", None, None, None, None, at(1), None) for i in range(40)]
+    stores = stored_users(spark.createDataFrame(rows, USER_CHANGES_SCHEMA), spark.createDataFrame(DOCS, INDEX_DOCS_SCHEMA), work)
+    written, batches = KeyedTable._append_changes, []
+
+    def count(self, rows, batch_id):
+        batches.append(batch_id)
+        written(self, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "_append_changes", count)
+    asked = [(i, f"u{i}", at(2)) for i in range(0, 40, 2)]
+    erase(*stores, spark.createDataFrame(asked, "request_id BIGINT, userId STRING, requested_at TIMESTAMP_NTZ"))
+    assert len(batches) < 10 and stores[0].read().count() == 20
+
+
 def test_a_stopped_erasure_is_finished_by_the_next(spark, stores, monkeypatch):
     written = KeyedTable._append_changes
 
